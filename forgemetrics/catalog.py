@@ -73,6 +73,12 @@ def write_snapshot(
     versioned = f"{table}__{version}"
     path = f"{storage_root(spark, root)}/{db}.snapshots/{table}/{version}"
     out = df
+    if partition_by:
+        # Cluster rows by partition value before writing so each task writes few
+        # partition folders; adaptive execution splits a hot partition value over several
+        # tasks and merges small ones (a plain repartition would put one hot repository
+        # in one task).
+        out = out.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.format("parquet").mode("errorifexists").option("path", path)
@@ -114,12 +120,13 @@ def publish_repo_views(
     for org, repo in sorted(set(scope)):
         by_name.setdefault((org, _base_text(repo) + suffix), []).append(repo)
     views: dict[tuple[str, str], str] = {}
+    for org_db in sorted({org_database(db, org) for org, _ in by_name}):
+        ensure_database(spark, org_db)
     for (org, name), repos in by_name.items():
         if len(repos) > 1:
             log.warning("relation name %s of org %s collides for %s; no view published", name, org, repos)
             continue
         org_db = org_database(db, org)
-        ensure_database(spark, org_db)
         spark.sql(
             f"CREATE OR REPLACE VIEW {_q(org_db)}.{_q(name)} AS SELECT * FROM {_q(db)}.{_q(table)} "
             f"WHERE org = {_lit(org)} AND repo = {_lit(repos[0])}"

@@ -141,7 +141,7 @@ def valid_issue_rows(feed: DataFrame) -> DataFrame:
 def current_issue_rows(feed: DataFrame) -> DataFrame:
     """The current record of every issue: per ``(org, repo, number)`` the latest
     ``fetched_at``, then latest ``updated_at``, then greatest record text."""
-    rows = valid_issue_rows(feed).select("org", "repo", "number", "fetched_at", "record", "_parsed")
+    rows = valid_issue_rows(feed).select("org", "repo", "number", "fetched_at", "page", "pos", "record", "_parsed")
     return latest_per_key(
         rows,
         ISSUE_KEY,
