@@ -15,6 +15,14 @@ Layout:
 * ``catalog``    publishing: databases, snapshot tables, per-repository views
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 from forgemetrics.config import MetricsConfig
 
+# Python tasks (pandas UDFs, mapInPandas) carry this package's functions by value, so
+# executors run them without the package being installed there.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["MetricsConfig"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from forgemetrics.plans import activity, downloads, graphs, incremental, overview, questions, repositories
+from forgemetrics.plans import activity, downloads, graphs, incremental, overview, questions, repositories, schemas
 from forgemetrics.streaming import jobs as streams
 
 REFERENCE_SQL_DIR = str(Path(__file__).with_name("sql"))
@@ -57,6 +57,7 @@ REPORTS = {
         "stream_windowed_downloads_watermark",
     ]),
     **_public(graphs, ["reviewer_influence_rank", "contributor_repo_components"]),
+    **_public(schemas, ["infer_report_schema"]),
 }
 
 
