@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from forgemetrics.plans import activity, downloads, graphs, incremental, overview, questions, repositories, schemas
+from forgemetrics.plans import activity, downloads, graphs, incremental, overview, questions, repositories, schemas, scores
 from forgemetrics.streaming import jobs as streams
 
 REFERENCE_SQL_DIR = str(Path(__file__).with_name("sql"))
@@ -58,6 +58,7 @@ REPORTS = {
     ]),
     **_public(graphs, ["reviewer_influence_rank", "contributor_repo_components"]),
     **_public(schemas, ["infer_report_schema"]),
+    **_public(scores, ["pull_merge_likelihood", "question_answer_likelihood"]),
 }
 
 
