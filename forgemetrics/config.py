@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# The main organisation, its tracked repositories, the Q&A search tag and the published
-# packages. These are the defaults of the original configuration, renamed for the
-# organisation whose data this package is run on.
+# Defaults: the main organisation, its tracked repositories, the Q&A search tag and the
+# packages it publishes.
 DEFAULT_ORG = "tidewell"
 DEFAULT_REPOS = ("tidewell", "tidewell-connectors", "tidewell-rs", "tidewell-share", "stream-to-tidewell")
 DEFAULT_TAGS = ("tidewell",)

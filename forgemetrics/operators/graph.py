@@ -59,9 +59,9 @@ def pagerank(
         )
         if i % checkpoint_every == 0:
             new = new.checkpoint()
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             ranks = new.drop("_old")
-            if delta < tol:
+            if change < tol:
                 break
         else:
             ranks = new.drop("_old")
