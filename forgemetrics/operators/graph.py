@@ -68,28 +68,67 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
-def connected_components(pairs: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Components of a bipartite ``pairs(item, link)`` graph: items sharing a link are
-    connected. Returns ``(item, component)`` with the component named by its smallest item.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Components of an undirected graph given as ``edges(a, b)`` over comparable values.
 
-    Minimum-label propagation: each link takes the smallest label of its items, then each
-    item the smallest label of its links, until no label changes. Labels are checkpointed
-    every iteration: the change test reads them, so the checkpoint is computed anyway.
+    Returns ``(node, component)`` for every node that has an edge to another one, the
+    component named by its smallest node. Nulls and edges from a node to itself are ignored.
+
+    Alternates two steps until the edges stop changing: every node hands its larger
+    neighbours to its smallest one, then every node hands its smaller neighbours to the
+    smallest of them. Paths shrink by a constant factor a round, so long chains take few
+    rounds, and no step lists the pairs of a component or holds one in a task.
     """
-    spark = pairs.sparkSession
-    _ensure_checkpoint_dir(spark)
-    pairs = pairs.select("item", "link").distinct().checkpoint()
-    labels = pairs.select("item").distinct().select("item", F.col("item").alias("label"))
-    for i in range(1, max_iter + 1):
-        link_label = pairs.join(labels, "item").groupBy("link").agg(F.min("label").alias("_l"))
-        proposed = pairs.join(link_label, "link").groupBy("item").agg(F.min("_l").alias("_p"))
-        new = labels.join(proposed, "item", "left").select(
-            "item", F.least(F.col("label"), F.coalesce(F.col("_p"), F.col("label"))).alias("label"),
-            (F.col("_p") < F.col("label")).alias("_changed"),
+    _ensure_checkpoint_dir(edges.sparkSession)
+    links = (
+        edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+        .where(F.col("hi") != F.col("lo"))
+        .distinct()
+        .checkpoint()
+    )
+    mark = _fingerprint(links)
+    while True:
+        ends = links.select(F.col("lo").alias("node"), F.col("lo").alias("other")).unionByName(
+            links.select(F.col("hi").alias("node"), F.col("lo").alias("other"))
+        )
+        lowest = ends.groupBy("node").agg(F.min("other").alias("low"))
+        larger = links.join(lowest, F.col("lo") == F.col("node")).select("hi", F.col("low").alias("lo")).distinct()
+        root = larger.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("low"))
+        links = (
+            larger.join(root, F.col("hi") == F.col("node"))
+            .where(F.col("lo") != F.col("low"))
+            .select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
+            .unionByName(root.select(F.col("node").alias("hi"), F.col("low").alias("lo")))
+            .distinct()
+            .checkpoint()
         )
-        new = new.checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+        before, mark = mark, _fingerprint(links)
+        if mark == before:
             break
-    return labels.select("item", F.col("label").alias("component"))
+    roots = links.select(F.col("lo").alias("node")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and two order-free hash sums: equal only for equal sets of links."""
+    as_sum = [F.sum(h("hi", "lo").cast("decimal(38,0)")) for h in (F.xxhash64, F.hash)]
+    return tuple(links.agg(F.count(F.lit(1)), *as_sum).first())
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Components of a bipartite ``pairs(item, link)`` graph: items sharing a link are
+    connected. Returns ``(item, component)`` with the component named by its smallest item.
+
+    Each link ties its items to the smallest of them, which keeps the edges as many as the
+    pairs however many items share a link.
+    """
+    pairs = pairs.select("item", "link").distinct()
+    first = pairs.groupBy("link").agg(F.min("item").alias("b"))
+    found = linked_components(pairs.join(first, "link").select(F.col("item").alias("a"), "b"))
+    return (
+        pairs.select("item").distinct()
+        .join(found.withColumnRenamed("node", "item"), "item", "left")
+        .select("item", F.coalesce("component", "item").alias("component"))
+    )
