@@ -139,18 +139,19 @@ def _per_text(model: bytes, returns: str, result: Callable, check: bool):
 
 
 def encode(
-    docs: DataFrame, text_col: str = "text", out_col: str = "tokens", model: bytes | None = None, check: bool = True
+    docs: DataFrame, text_col: str = "text", out_col: str = "tokens", model: bytes | None = None, check: bool = True,
+    decoded: bool = True,
 ) -> DataFrame:
-    """Add ``out_col``: a struct of the ids of each whole text and the text they decode to.
+    """Add ``out_col``: a struct of the ids of each whole text and, if ``decoded``, the text
+    they decode to (else null).
 
     Null texts count as empty and have no ids; repeated rows each keep their own result; a
     column already named ``out_col`` is replaced. With ``check`` the sentencepiece library
     encodes each batch's new segments too, and a difference stops the job. The model, a file
     of fixed size, travels with the function, so executors need no copy of it.
     """
-    run = _per_text(
-        model or read_model(), "ids array<int>, decoded string", lambda e, ids: (ids, e.library.decode(ids)), check
-    )
+    result = lambda e, ids: (ids, e.library.decode(ids) if decoded else None)
+    run = _per_text(model or read_model(), "ids array<int>, decoded string", result, check)
     return docs.withColumn(out_col, run(F.col(text_col).cast("string")))
 
 
