@@ -1,9 +1,9 @@
 """Encoding text with a merge-type SentencePiece vocabulary, and decoding it again.
 
 A text is normalised, cut into segments that no merge can cross, and each segment is merged
-pair by pair: an agenda (a heap) holds every adjacent pair of symbols that forms a piece,
-and the pair of the best score, the leftmost among equals, is merged first. Segments repeat
-a lot, so each worker remembers a bounded number of them.
+pair by pair: an agenda holds every adjacent pair of symbols that forms a piece, and the pair
+of the best score, the leftmost among equals, is merged first. Segments repeat a lot, so each
+worker remembers a bounded number of them.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ from forgemetrics.llm.shared import read_table
 
 SPACE = "▁"  # how the vocabulary writes a space
 MODEL_FILE = "piece_bpe_32k.model"
+FEW = 48  # symbols up to which a list is a faster agenda than a heap
+NONE = float("inf")
 
 
 class MergeEncoder:
@@ -49,42 +54,58 @@ class MergeEncoder:
             self.costs[piece] = -lib.get_score(i)
         by_byte = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_ids = by_byte if all(lib.is_byte(i) for i in by_byte) else None
-        if lib.normalize("a") != f"{SPACE}a" or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
-            raise ValueError("only vocabularies that mark and keep word starts are supported")
-        self.segments = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.remember, self.check = remember, check
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        if lib.normalize("\na b") != f"{SPACE}\na{SPACE}b" or any(re.search(f"\n|[^{SPACE}]{SPACE}", p) for p in self.ids):
+            raise ValueError("only vocabularies that mark word starts and keep line ends are supported")
+        signs = re.escape("".join(sorted(self._signs())))
+        self.segments = re.compile(f"{SPACE}*(?:[{signs}]+|[^{signs}{SPACE}]+)|{SPACE}+")
+        self.as_text = [str(i) for i in range(lib.get_piece_size())]
+        self.line_end = lib.encode("\n")
+        self.check = check
+        self.known = _Known(self, remember)
+
+    def _signs(self) -> set[str]:
+        """Characters that share pieces with each other only, ASCII's signs among them: no
+        merge joins one of them with any other character."""
+        signs = set(string.punctuation + "\n")
+        pairs = {(a, b) for piece in self.ids for a, b in zip(piece, piece[1:]) if a != SPACE}
+        while more := {c for pair in pairs for c in pair if (pair[0] in signs) != (pair[1] in signs)} - signs:
+            signs |= more
+        return signs
 
     def encode(self, text: str) -> list[int]:
         """All ids of ``text``, without begin or end marks."""
-        known, out = self.known, []
         segments = self.segments.findall(self.library.normalize(text))
-        new = [s for s in dict.fromkeys(segments) if s not in known]
-        if new:
-            self._learn(new)
-        for segment in segments:
-            out += known[segment]
-        if len(known) >= self.remember:
-            self.known, self.earlier = {}, known
-        return out
-
-    def _learn(self, segments: list[str]) -> None:
-        earlier, unseen = self.earlier, []
-        for segment in segments:
-            if segment in earlier:
-                self.known[segment] = earlier[segment]
-            else:
-                self.known[segment] = self._merge(segment)
-                if segment != SPACE:  # the library has no text for it
-                    unseen.append(segment)
-        if self.check and unseen:
-            # The library puts the first space of a text back itself.
-            for segment, ids in zip(unseen, self.library.encode([s[1:] for s in unseen], num_threads=1)):
-                if self.known[segment] != tuple(ids):
-                    raise ValueError(f"ids differ from the library's for {segment[:200]!r}")
+        return np.frombuffer(b"".join(map(self.known.__getitem__, segments)), "<u4").tolist()
 
-    def _merge(self, segment: str) -> tuple[int, ...]:
+    def encode_batch(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """The ids of each text of a batch, whose new segments are checked at its end."""
+        for text in texts:
+            yield self.encode(text or "")
+        self.known.settle(self.check)
+
+    def ids_of(self, segment: str) -> list[int]:
+        """The ids of a segment, found by merging its symbols."""
+        symbols = self._merge_few(segment) if len(segment) <= FEW else self._merge_many(segment)
+        return [i for s in symbols for i in ((self.ids[s],) if s in self.ids else self._spelled(s))]
+
+    def _merge_few(self, segment: str) -> list[str]:
+        """With few symbols the agenda is a plain list, searched for the best pair: ``costs[i]``
+        belongs to the symbols ``i`` and ``i + 1``."""
+        symbols, cost = list(segment), self.costs.get
+        costs = [cost(a + b, NONE) for a, b in zip(symbols, symbols[1:])]
+        while costs and (least := min(costs)) != NONE:
+            at = costs.index(least)
+            pair = symbols[at] + symbols[at + 1]
+            symbols[at : at + 2] = [pair]
+            del costs[at]
+            if at < len(costs):
+                costs[at] = cost(pair + symbols[at + 1], NONE)
+            if at:
+                costs[at - 1] = cost(symbols[at - 1] + pair, NONE)
+        return symbols
+
+    def _merge_many(self, segment: str) -> list[str]:
+        """With many symbols the agenda is a heap, and merged symbols leave gaps."""
         symbols: list[str | None] = list(segment)
         costs = self.costs
         agenda = [(costs[p], i, p) for i, p in enumerate(map(str.__add__, segment, segment[1:])) if p in costs]
@@ -106,14 +127,44 @@ class MergeEncoder:
                 heapq.heappush(agenda, (costs[p], left, p))
             if nearer >= 0 and (p := symbols[nearer] + pair) in costs:
                 heapq.heappush(agenda, (costs[p], nearer, p))
-        ids = self.ids
-        return tuple(i for s in symbols if s is not None for i in ((ids[s],) if s in ids else self._spelled(s)))
+        return [s for s in symbols if s is not None]
 
     def _spelled(self, symbol: str) -> list[int]:
         """Ids of a character that is no piece: its bytes, or the id for unknown ones."""
         return [self.byte_ids[b] for b in symbol.encode()] if self.byte_ids else [self.library.unk_id()]
 
 
+class _Known(dict):
+    """Ids of segments as 32-bit numbers, merged when first asked for. Beyond ``remember``
+    segments only those asked for since the last clearing stay."""
+
+    def __init__(self, encoder: MergeEncoder, remember: int):
+        self.encoder, self.remember = encoder, remember
+        self.earlier: dict[str, bytes] = {}
+        self.new: list[str] = []
+
+    def __missing__(self, segment: str) -> bytes:
+        ids = self.earlier.get(segment)
+        if ids is None:
+            ids = b"".join(i.to_bytes(4, "little") for i in self.encoder.ids_of(segment))
+            self.new.append(segment)
+        self[segment] = ids
+        return ids
+
+    def settle(self, check: bool) -> None:
+        """Hold new segments against the library, and clear what is too much."""
+        if check:
+            # A line end before each segment keeps the space that the library adds apart.
+            found = self.encoder.library.encode(["\n" + s for s in self.new], num_threads=1)
+            for segment, ids in zip(self.new, found):
+                if np.frombuffer(self[segment], "<u4").tolist() != ids[len(self.encoder.line_end) :]:
+                    raise ValueError(f"ids differ from the library's for {segment[:200]!r}")
+        self.new.clear()
+        if len(self) >= self.remember:
+            self.earlier = dict(self)
+            self.clear()
+
+
 def read_model(path: str | None = None) -> bytes:
     """The serialized model at ``path``, by default the merge-type model in the folder that
     TOKENIZER_DIR names."""
@@ -121,18 +172,19 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes, check: bool) -> MergeEncoder:
+    """A worker's encoder, which keeps what it has learnt from one task to the next."""
+    return MergeEncoder(model, check=check)
+
+
 def _per_text(model: bytes, returns: str, result: Callable, check: bool):
     """An Arrow-batched function of a text column; ``result(encoder, ids)`` gives a row."""
-    encoder: list[MergeEncoder] = []
 
     @F.pandas_udf(returns)
     def run(texts: pd.Series) -> pd.DataFrame:
-        if not encoder:
-            encoder.append(MergeEncoder(model, check=check))
-        rows = []
-        for text in texts:
-            ids = encoder[0].encode(text or "")
-            rows.append(result(encoder[0], ids))
+        encoder = _encoder(model, check)
+        rows = [result(encoder, ids) for ids in encoder.encode_batch(texts)]
         return pd.DataFrame(rows, columns=[part.split()[0] for part in returns.split(", ")])
 
     return run
@@ -165,7 +217,7 @@ def encode_digests(
         decoded = encoder.library.decode(ids)
         return (
             len(ids),
-            hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            hashlib.sha256(",".join(map(encoder.as_text.__getitem__, ids)).encode()).hexdigest(),
             hashlib.sha256(decoded.encode()).hexdigest(),
         )
 
