@@ -26,6 +26,7 @@ from forgemetrics.llm.shared import read_table
 SPACE = "▁"  # how the vocabulary writes a space
 MODEL_FILE = "piece_bpe_32k.model"
 FEW = 48  # symbols up to which a list is a faster agenda than a heap
+UNCHECKED = 20_000  # new segments held against the library at a time
 NONE = float("inf")
 
 
@@ -37,7 +38,7 @@ class MergeEncoder:
     difference raises an error; as no merge leaves a segment, that covers whole texts.
     """
 
-    def __init__(self, model: bytes, remember: int = 500_000, check: bool = True):
+    def __init__(self, model: bytes, remember: int = 300_000, check: bool = True):
         import sentencepiece
 
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -72,15 +73,17 @@ class MergeEncoder:
             signs |= more
         return signs
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """All ids of ``text``, without begin or end marks."""
         segments = self.segments.findall(self.library.normalize(text))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, segments)), "<u4").tolist()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, segments)), "<i4")
 
-    def encode_batch(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
-        """The ids of each text of a batch, whose new segments are checked at its end."""
+    def encode_batch(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text of a batch, whose new segments are checked before it ends."""
         for text in texts:
             yield self.encode(text or "")
+            if len(self.known.new) >= UNCHECKED:
+                self.known.settle(self.check)
         self.known.settle(self.check)
 
     def ids_of(self, segment: str) -> list[int]:
@@ -157,7 +160,7 @@ class _Known(dict):
             # A line end before each segment keeps the space that the library adds apart.
             found = self.encoder.library.encode(["\n" + s for s in self.new], num_threads=1)
             for segment, ids in zip(self.new, found):
-                if np.frombuffer(self[segment], "<u4").tolist() != ids[len(self.encoder.line_end) :]:
+                if np.frombuffer(self[segment], "<i4").tolist() != ids[len(self.encoder.line_end) :]:
                     raise ValueError(f"ids differ from the library's for {segment[:200]!r}")
         self.new.clear()
         if len(self) >= self.remember:
@@ -202,7 +205,7 @@ def encode(
     encodes each batch's new segments too, and a difference stops the job. The model, a file
     of fixed size, travels with the function, so executors need no copy of it.
     """
-    result = lambda e, ids: (ids, e.library.decode(ids) if decoded else None)
+    result = lambda e, ids: (ids, e.library.decode(ids.tolist()) if decoded else None)
     run = _per_text(model or read_model(), "ids array<int>, decoded string", result, check)
     return docs.withColumn(out_col, run(F.col(text_col).cast("string")))
 
@@ -213,7 +216,8 @@ def encode_digests(
     """Like :func:`encode`, but ``out_col`` holds only the number of ids, the SHA-256 of the
     comma-joined ids and that of the decoded text, for audits that needn't keep the ids."""
 
-    def digests(encoder: MergeEncoder, ids: list[int]):
+    def digests(encoder: MergeEncoder, ids: np.ndarray):
+        ids = ids.tolist()
         decoded = encoder.library.decode(ids)
         return (
             len(ids),
