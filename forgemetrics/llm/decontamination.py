@@ -98,7 +98,9 @@ class ItemIndex:
         return part
 
     def _matches(self, codes: list[int]):
-        """(position, state, length) of the longest indexed run ending at each word."""
+        """(position, state, length) of the longest indexed run ending at each word. A run longer
+        than a window moves up to the state of its last words, so that texts that repeat
+        themselves take no more steps than others."""
         following, link, length = self.next, self.link, self.length
         state = matched = 0
         for at, code in enumerate(codes):
@@ -108,6 +110,9 @@ class ItemIndex:
             if code in following[state]:
                 state = following[state][code]
                 matched += 1
+            if length[link[state]] >= self.window:
+                state = self._holding(state, self.window)
+                matched = length[state]
             yield at, state, matched
 
     def _holding(self, state: int, size: int) -> int:
