@@ -18,6 +18,15 @@ from forgemetrics.llm.shared import read_table, staged
 from forgemetrics.llm.simhash import keep_one_per_group
 
 
+#: Rows that a Python worker gets at a time. Texts can be long, and a worker holds a batch of
+#: them several times over while it converts and tokenizes it.
+BATCH_ROWS = 1_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` brought in line with the text."""
     return docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -25,17 +34,20 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose lines the quality model finds bad."""
+    _bound_batches(spark)
     return keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, by fingerprints of four-word
     shingles that differ in four bits or fewer."""
+    _bound_batches(spark)
     return keep_one_per_group(docs, words=4, bits=4)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut leaked benchmark items out of the texts; drop documents that are little else."""
+    _bound_batches(spark)
     return _measured(remove_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
@@ -46,6 +58,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document left."""
+    _bound_batches(spark)
     tokens = encode(docs.select("doc_id", "lang", "source", "text"), decoded=False)
     return tokens.select("doc_id", "lang", "source", F.size("tokens.ids").cast("long").alias("n_tokens"), "tokens.ids")
 
