@@ -22,14 +22,14 @@ def _fresh_state(spark: SparkSession, job: str) -> str:
     return f"{catalog.state_root(spark)}/{job}/{catalog.new_version()}"
 
 
-def _batch_keys(rows: DataFrame, ts_col: str, period_seconds: int, after: int | None) -> list[int]:
-    """Batch numbers (``floor(epoch seconds / period)``) of the rows still to process, in
-    order. Only one number per period reaches the driver, never the rows."""
+def _pending(rows: DataFrame, ts_col: str, period_seconds: int, merged: dict[str, int]) -> list[tuple[int, int]]:
+    """Batch numbers (``floor(epoch seconds / period)``) with their row counts, in order, of
+    the batches whose count isn't the one last merged. Rows that land late in a merged
+    period change its count, so the whole batch is merged again. Only one number per period
+    reaches the driver, never the rows."""
     key = F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(period_seconds))
-    pending = rows.where(F.col(ts_col).isNotNull())
-    if after is not None:
-        pending = pending.where(key > F.lit(after))
-    return sorted(r["k"] for r in pending.select(key.alias("k")).distinct().collect())
+    counts = rows.where(F.col(ts_col).isNotNull()).groupBy(key.alias("k")).count().collect()
+    return sorted((r["k"], r["count"]) for r in counts if merged.get(str(r["k"])) != r["count"])
 
 
 def _in_batch(ts_col: str, period_seconds: int, k: int):
@@ -49,11 +49,10 @@ def _merge_runs(
     ``fetched_at`` period, in time order); returns the latest target version."""
     log = ProgressLog(spark, state_dir)
     last = log.last()
-    after = int(last.high_water) if last else None
     version = last.version if last else None
     period = days_per_batch * 86_400
     done = 0
-    for k in _batch_keys(rows, "fetched_at", period, after):
+    for k, n_rows in _pending(rows, "fetched_at", period, log.merged_rows()):
         if max_batches is not None and done >= max_batches:
             break
         batch = rows.where(_in_batch("fetched_at", period, k))
@@ -62,7 +61,7 @@ def _merge_runs(
         target = spark.read.parquet(version) if version else None
         path = log.new_version_path()
         merge(target, batch).write.parquet(path)
-        log.record((last.batch + 1 if last else 0) + done, str(k), path)
+        log.record((last.batch + 1 if last else 0) + done, str(k), path, n_rows)
         version = path
         done += 1
     return version
@@ -131,14 +130,13 @@ def ingest_download_events_incremental(
     store = EventStore(spark, f"{state_dir}/events")
     log = ProgressLog(spark, state_dir)
     last = log.last()
-    after = int(last.high_water) if last else None
     period = days_per_batch * 86_400
     done = 0
-    for k in _batch_keys(events, "ingested_at", period, after):
+    for k, n_rows in _pending(events, "ingested_at", period, log.merged_rows()):
         if max_batches is not None and done >= max_batches:
             break
         store.add(events.where(_in_batch("ingested_at", period, k)))
-        log.record((last.batch + 1 if last else 0) + done, str(k), store.path)
+        log.record((last.batch + 1 if last else 0) + done, str(k), store.path, n_rows)
         done += 1
     if not store.exists():
         return flatten_events(events.limit(0))

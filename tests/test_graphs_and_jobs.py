@@ -36,6 +36,12 @@ def test_components_match_brute_force(spark):
     assert got == {"r1": "r1", "r2": "r1", "r3": "r1", "r4": "r4", "r5": "r5", "r6": "r5", "r7": "r7"}
 
 
+def test_long_chain_is_one_component(spark):
+    pairs = [(f"r{(n * 7) % 300:03}", f"x{n + k}") for n in range(300) for k in (0, 1)]
+    got = connected_components(spark.createDataFrame(pairs, "item string, link string")).collect()
+    assert len(got) == 300 and {r["component"] for r in got} == {"r000"}
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -52,6 +58,21 @@ def test_upsert_resumes_to_batch_result(spark, data_root, scratch_dir):
     assert _same(again, expected)
 
 
+def test_runs_that_land_late_are_merged(spark, data_root, scratch_dir):
+    """The second landing adds rows to periods that the first one already merged."""
+    for table, time, job in (
+        ("pull_requests", "fetched_at", incremental.upsert_pull_request_state),
+        ("download_events", "ingested_at", incremental.ingest_download_events_incremental),
+    ):
+        rows = spark.read.parquet(f"{data_root}/odd/{table}.parquet")
+        late = F.coalesce(F.pmod(F.xxhash64(F.col(time)), F.lit(3)) == 0, F.lit(False))
+        first, whole, state = (f"{scratch_dir}/{table}-{n}" for n in ("first", "whole", "state"))
+        rows.where(~late).write.parquet(f"{first}/{table}.parquet")
+        rows.write.parquet(f"{whole}/{table}.parquet")
+        job(spark, first, state, days_per_batch=400).count()
+        assert _same(job(spark, whole, state, days_per_batch=400), job(spark, whole, days_per_batch=400))
+
+
 def test_issue_upsert_equals_refresh(spark, data_root, scratch_dir):
     data = f"{data_root}/odd"
     got = incremental.upsert_issue_state(spark, data, f"{scratch_dir}/issues", days_per_batch=200)
