@@ -20,6 +20,7 @@ from forgemetrics.operators.activity import (
     quarantine,
     scope_of,
 )
+from forgemetrics.operators.common import in_pairs
 from forgemetrics.sources.tables import read_table
 
 PULLS_TABLE = "pulls"
@@ -49,6 +50,16 @@ def _published_pairs(spark: SparkSession, db: str, table: str) -> list[tuple[str
     return [(r["org"], r["repo"]) for r in rows]
 
 
+def _beside_others(rows: DataFrame, db: str, table: str, scope: list[tuple[str, str]] | None) -> DataFrame:
+    """``rows`` of the repositories in ``scope``, and what ``db.table`` holds of all others, so
+    that refreshing a few repositories leaves the rest as published."""
+    spark = rows.sparkSession
+    if scope is None or not spark.catalog.tableExists(f"`{db}`.`{table}`"):
+        return rows
+    refreshed = F.coalesce(in_pairs("org", "repo", scope), F.lit(False))
+    return rows.unionByName(catalog.scan(spark, db, table).where(~refreshed))
+
+
 # ---------------------------------------------------------------- refresh jobs
 
 
@@ -67,10 +78,11 @@ def refresh_pull_requests(
     """
     table = current_pull_table(_pull_rows(spark, data_dir), scope)
     catalog.ensure_database(spark, database)
+    table = _beside_others(table, database, PULLS_TABLE, scope)
     catalog.write_snapshot(table, database, PULLS_TABLE, partition_by=("org", "repo"), root=root)
     pairs = scope if scope is not None else _published_pairs(spark, database, PULLS_TABLE)
     catalog.publish_repo_views(spark, database, PULLS_TABLE, PULLS_SUFFIX, pairs)
-    return catalog.scan(spark, database, PULLS_TABLE)
+    return in_scope(catalog.scan(spark, database, PULLS_TABLE), scope)
 
 
 def refresh_issues(
@@ -84,12 +96,13 @@ def refresh_issues(
     invalid feed records quarantined, and return the published table."""
     feed = in_scope(_feed(spark, data_dir), scope)
     catalog.ensure_database(spark, database)
-    catalog.write_snapshot(quarantine(feed), database, ISSUE_QUARANTINE_TABLE, root=root)
-    table = current_issue_table(feed)
+    rejects = _beside_others(quarantine(feed), database, ISSUE_QUARANTINE_TABLE, scope)
+    catalog.write_snapshot(rejects, database, ISSUE_QUARANTINE_TABLE, root=root)
+    table = _beside_others(current_issue_table(feed), database, ISSUES_TABLE, scope)
     catalog.write_snapshot(table, database, ISSUES_TABLE, partition_by=("org", "repo"), root=root)
     pairs = scope if scope is not None else _published_pairs(spark, database, ISSUES_TABLE)
     catalog.publish_repo_views(spark, database, ISSUES_TABLE, ISSUES_SUFFIX, pairs)
-    return catalog.scan(spark, database, ISSUES_TABLE)
+    return in_scope(catalog.scan(spark, database, ISSUES_TABLE), scope)
 
 
 def open_issues_in_scope(
@@ -102,8 +115,7 @@ def open_issues_in_scope(
 ) -> DataFrame:
     """Which issues are open right now in the tracked repositories of the organisation?
     Publishes the issue table for that scope and reads the open rows back from it."""
-    refresh_issues(spark, data_dir, scope_of(org, repos), database, root)
-    return catalog.scan(spark, database, ISSUES_TABLE).where(F.col("state") == "open")
+    return refresh_issues(spark, data_dir, scope_of(org, repos), database, root).where(F.col("state") == "open")
 
 
 def published_pulls_scan(

@@ -88,3 +88,13 @@ def test_published_views_and_partition_pruning(spark, data_root, scratch_dir):
     view = spark.table("pub_test__tidewell.tidewell_complete_pulls")
     assert _same(view, scan)
     assert scan.where(F.col("repo") != "tidewell").count() == 0
+
+
+def test_scoped_refresh_leaves_other_repositories(spark, data_root, scratch_dir):
+    data, db, scope = f"{data_root}/odd", "scope_test", [("tidewell", "tidewell")]
+    before = activity.refresh_issues(spark, data, database=db, root=scratch_dir).cache()
+    rejects = spark.table(f"{db}.issue_quarantine").count()
+    part = activity.refresh_issues(spark, data, scope, database=db, root=scratch_dir)
+    assert _same(part, before.where((F.col("org") == "tidewell") & (F.col("repo") == "tidewell")))
+    assert _same(spark.table(f"{db}.issues"), before)
+    assert spark.table(f"{db}.issue_quarantine").count() == rejects
