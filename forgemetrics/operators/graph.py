@@ -32,7 +32,8 @@ def pagerank(
 
     Each node passes ``damping`` of its rank along its out-edges in proportion to weight;
     nodes without out-edges spread theirs evenly over all nodes; every node also gets
-    ``(1 - damping) / N``. Iterates to an L1 change below ``tol``. Returns ``(id, rank)``.
+    ``(1 - damping) / N``. Iterates to an L1 change below ``tol``, or fails after ``max_iter``
+    iterations. Returns ``(id, rank)``.
     """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
@@ -65,6 +66,8 @@ def pagerank(
                 break
         else:
             ranks = new.drop("_old")
+    else:
+        raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} iterations")
     return ranks.select("id", "rank")
 
 
