@@ -9,7 +9,7 @@ on storage for readers that still use them; their retention is an operator's dec
 
 from __future__ import annotations
 
-import logging
+import hashlib
 import time
 import uuid
 
@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-log = logging.getLogger(__name__)
-
-
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -100,56 +97,54 @@ def _base_text(name: str) -> str:
     return "".join(ch if ("a" <= ch <= "z" or "0" <= ch <= "9" or ch == "_") else "_" for ch in name.lower())
 
 
+def repo_view_names(
+    db: str, suffix: str, pairs: list[tuple[str, str]]
+) -> dict[tuple[str, str], tuple[str, str]]:
+    """Namespace and name of the view of each ``(org, repo)``.
+
+    They are ``<db>__<org base>`` and ``<repo base><suffix>``. Where several of ``pairs`` would
+    share both, each name gets a hash of its exact organisation and repository appended.
+    """
+    sharing: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for org, repo in sorted(set(pairs)):
+        sharing.setdefault((org_database(db, org), _base_text(repo) + suffix), []).append((org, repo))
+    names = {}
+    for (org_db, name), repos in sharing.items():
+        for pair in repos:
+            mark = "" if len(repos) == 1 else "_" + hashlib.sha256("/".join(pair).encode()).hexdigest()[:12]
+            names[pair] = org_db, name + mark
+    return names
+
+
 def publish_repo_views(
     spark: SparkSession,
     db: str,
     table: str,
     suffix: str,
     scope: list[tuple[str, str]],
+    published: list[tuple[str, str]] = (),
 ) -> dict[tuple[str, str], str]:
     """One view per in-scope repository over the ``(org, repo)``-partitioned relation
     ``db.table``, empty ones included.
 
-    The view of ``(org, repo)`` is ``<db>__<org base>.<repo base><suffix>``. The views read
-    through ``db.table``, so they follow each new snapshot without being repointed. Two
-    repositories of one organisation whose names give the same relation name get no view
-    (neither would be unambiguous); their rows stay readable through ``db.table``.
-    Returns the view of each repository that got one.
+    The views read through ``db.table``, so they follow each new snapshot without being
+    repointed. ``published`` are further repositories whose names must stay apart from these
+    (:func:`repo_view_names`). Returns the view of each repository in scope.
     """
-    by_name: dict[tuple[str, str], list[str]] = {}
-    for org, repo in sorted(set(scope)):
-        by_name.setdefault((org, _base_text(repo) + suffix), []).append(repo)
+    names = repo_view_names(db, suffix, [*scope, *published])
     views: dict[tuple[str, str], str] = {}
-    for org_db in sorted({org_database(db, org) for org, _ in by_name}):
+    for org_db in sorted({names[pair][0] for pair in scope}):
         ensure_database(spark, org_db)
-    for (org, name), repos in by_name.items():
-        if len(repos) > 1:
-            log.warning("relation name %s of org %s collides for %s; no view published", name, org, repos)
-            continue
-        org_db = org_database(db, org)
+    for org, repo in sorted(set(scope)):
+        org_db, name = names[org, repo]
         spark.sql(
             f"CREATE OR REPLACE VIEW {_q(org_db)}.{_q(name)} AS SELECT * FROM {_q(db)}.{_q(table)} "
-            f"WHERE org = {_lit(org)} AND repo = {_lit(repos[0])}"
+            f"WHERE org = {_lit(org)} AND repo = {_lit(repo)}"
         )
-        views[(org, repos[0])] = f"{org_db}.{name}"
+        views[org, repo] = f"{org_db}.{name}"
     return views
 
 
-def write_per_repo(
-    df: DataFrame,
-    db: str,
-    table: str,
-    suffix: str,
-    scope: list[tuple[str, str]],
-    *,
-    root: str | None = None,
-) -> dict[tuple[str, str], str]:
-    """Publish ``df`` (with ``org`` and ``repo`` columns) as one snapshot table partitioned
-    by ``(org, repo)`` and a view per in-scope repository (:func:`publish_repo_views`)."""
-    write_snapshot(df, db, table, partition_by=("org", "repo"), root=root)
-    return publish_repo_views(df.sparkSession, db, table, suffix, scope)
-
-
 def scan(spark: SparkSession, db: str, table: str, org: str | None = None, repo: str | None = None) -> DataFrame:
     """Read a published relation; with ``org``/``repo`` only that repository's partition."""
     df = spark.table(f"{_q(db)}.{_q(table)}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgemetrics.functions.records import has_key, parse_issue_record, record_keys, reject_reason
 from forgemetrics.functions.times import parse_iso_utc
-from forgemetrics.operators.common import in_pairs, latest_per_key
+from forgemetrics.operators.common import in_pairs
 
 PULL_KEY = ["org", "repo", "number"]
 ISSUE_KEY = ["org", "repo", "number"]
@@ -42,23 +42,9 @@ def scope_of(org: str, repos) -> list[tuple[str, str]]:
 # ---------------------------------------------------------------- pull requests
 
 
-def current_pulls(pull_rows: DataFrame) -> DataFrame:
-    """The current listing row of every pull request.
-
-    Per ``(org, repo, number)``: latest ``fetched_at``, then latest parsed ``updated_at``
-    (unparseable earliest), then state ``closed`` before ``open``, then greatest title.
-    Page-shifted and repeated copies collapse into one row.
-    """
-    state_rank = F.when(F.col("state") == "closed", 2).when(F.col("state") == "open", 1).otherwise(0)
-    return latest_per_key(
-        pull_rows,
-        PULL_KEY,
-        [F.col("fetched_at"), parse_iso_utc("updated_at"), state_rank, F.col("title")],
-    )
-
-
-def pulls(pull_rows: DataFrame) -> DataFrame:
-    """Flatten listing rows to the published pull request columns.
+def listed_pulls(pull_rows: DataFrame) -> DataFrame:
+    """Flatten listing rows to the published pull request columns, with ``draft`` and the
+    listing run (``fetched_at``) beside them.
 
     ``author`` is the user's login (null for deleted accounts), ``merges`` carries the
     auto-merge text, and the four lifecycle times become UTC timestamps (null when empty
@@ -72,13 +58,35 @@ def pulls(pull_rows: DataFrame) -> DataFrame:
         parse_iso_utc("updated_at").alias("updated_at"),
         parse_iso_utc("merged_at").alias("merged_at"),
         parse_iso_utc("closed_at").alias("closed_at"),
-        "assignee", "requested_reviewers",
+        "assignee", "requested_reviewers", "draft", "fetched_at",
+    )
+
+
+def current_pulls(listed: DataFrame, columns=PULL_COLUMNS) -> DataFrame:
+    """The current row of every pull request, from :func:`listed_pulls` rows.
+
+    Per ``(org, repo, number)``: latest ``fetched_at``, then latest ``updated_at`` (null
+    earliest), then state ``closed`` before ``open``, then greatest title, then the greatest
+    of the other ``columns``, one after another, nulls lowest. Page-shifted and repeated
+    copies collapse into one row. Besides the key, only ``columns`` are returned, and no
+    others are read and shuffled than these and the ones that decide.
+    """
+    state_rank = F.when(F.col("state") == "closed", 2).when(F.col("state") == "open", 1).otherwise(0)
+    deciding = ["fetched_at", "updated_at", "title"]
+    values = [c for c in columns if c not in PULL_KEY]
+    row = F.struct(
+        "fetched_at", "updated_at", state_rank.alias("_rank"), "title", *[c for c in values if c not in deciding]
     )
+    best = listed.groupBy(*PULL_KEY).agg(F.max(row).alias("_best"))
+    return best.select(*PULL_KEY, *[F.col("_best")[c].alias(c) for c in values])
 
 
-def current_pull_table(pull_rows: DataFrame, scope: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Current, flattened pull requests of the scope (the published pull request table)."""
-    return pulls(current_pulls(in_scope(pull_rows, scope)))
+def current_pull_table(
+    pull_rows: DataFrame, scope: list[tuple[str, str]] | None = None, columns=PULL_COLUMNS
+) -> DataFrame:
+    """Current, flattened pull requests of the scope (the published pull request table), or
+    only some ``columns`` of them."""
+    return current_pulls(listed_pulls(in_scope(pull_rows, scope)), columns)
 
 
 def reviewer_logins(requested_reviewers) -> F.Column:
@@ -141,12 +149,14 @@ def valid_issue_rows(feed: DataFrame) -> DataFrame:
 def current_issue_rows(feed: DataFrame) -> DataFrame:
     """The current record of every issue: per ``(org, repo, number)`` the latest
     ``fetched_at``, then latest ``updated_at``, then greatest record text."""
-    rows = valid_issue_rows(feed).select("org", "repo", "number", "fetched_at", "page", "pos", "record", "_parsed")
-    return latest_per_key(
-        rows,
-        ISSUE_KEY,
-        [F.col("fetched_at"), parse_iso_utc(F.col("_parsed.updated_at")), F.col("record")],
+    best = F.struct(
+        "fetched_at", parse_iso_utc(F.col("_parsed.updated_at")).alias("_updated"), "record", "page", "pos"
     )
+    current = valid_issue_rows(feed).groupBy(*ISSUE_KEY).agg(F.max(best).alias("_best"))
+    # Only the text is shuffled; its fields are read again from the one record left.
+    return current.select(
+        *ISSUE_KEY, *[F.col("_best")[c].alias(c) for c in ("fetched_at", "page", "pos", "record")]
+    ).withColumn("_parsed", parse_issue_record("record"))
 
 
 def issues(issue_rows: DataFrame) -> DataFrame:

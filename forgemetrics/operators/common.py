@@ -29,12 +29,6 @@ def latest_per_key(
     return best.select(*keys, *[F.col("_best._row")[c].alias(c) for c in payload], *extra_names)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once (a shuffle on the hash of every column, which
-    spreads even a single hot key evenly over the partitions)."""
-    return df.dropDuplicates()
-
-
 def in_pairs(org_col: str, repo_col: str, scope: list[tuple[str, str]] | None) -> Column:
     """A filter for ``(org, repo)`` pairs, written as ``IN`` lists so the Parquet scan can
     take them as pushed filters. ``None`` means everything."""

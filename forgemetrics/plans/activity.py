@@ -11,7 +11,7 @@ from forgemetrics import catalog
 from forgemetrics.config import DEFAULT_DATABASE, DEFAULT_ORG, DEFAULT_REPOS, ISSUES_SUFFIX, PULLS_SUFFIX
 from forgemetrics.functions.text import relation_base
 from forgemetrics.functions.times import parse_iso_utc
-from forgemetrics.operators import issue_reports, people, pull_reports
+from forgemetrics.operators import issue_reports, people, pull_reports, responses
 from forgemetrics.operators.activity import (
     current_issue_rows,
     current_issue_table,
@@ -36,8 +36,8 @@ def _feed(spark, data_dir):
     return read_table(spark, data_dir, "issue_feed")
 
 
-def _current_pulls(spark, data_dir):
-    return current_pull_table(_pull_rows(spark, data_dir))
+def _current_pulls(spark, data_dir, *columns):
+    return current_pull_table(_pull_rows(spark, data_dir), columns=columns)
 
 
 def _current_issue_rows(spark, data_dir):
@@ -80,8 +80,9 @@ def refresh_pull_requests(
     catalog.ensure_database(spark, database)
     table = _beside_others(table, database, PULLS_TABLE, scope)
     catalog.write_snapshot(table, database, PULLS_TABLE, partition_by=("org", "repo"), root=root)
-    pairs = scope if scope is not None else _published_pairs(spark, database, PULLS_TABLE)
-    catalog.publish_repo_views(spark, database, PULLS_TABLE, PULLS_SUFFIX, pairs)
+    published = _published_pairs(spark, database, PULLS_TABLE)
+    pairs = published if scope is None else scope
+    catalog.publish_repo_views(spark, database, PULLS_TABLE, PULLS_SUFFIX, pairs, published)
     return in_scope(catalog.scan(spark, database, PULLS_TABLE), scope)
 
 
@@ -100,8 +101,9 @@ def refresh_issues(
     catalog.write_snapshot(rejects, database, ISSUE_QUARANTINE_TABLE, root=root)
     table = _beside_others(current_issue_table(feed), database, ISSUES_TABLE, scope)
     catalog.write_snapshot(table, database, ISSUES_TABLE, partition_by=("org", "repo"), root=root)
-    pairs = scope if scope is not None else _published_pairs(spark, database, ISSUES_TABLE)
-    catalog.publish_repo_views(spark, database, ISSUES_TABLE, ISSUES_SUFFIX, pairs)
+    published = _published_pairs(spark, database, ISSUES_TABLE)
+    pairs = published if scope is None else scope
+    catalog.publish_repo_views(spark, database, ISSUES_TABLE, ISSUES_SUFFIX, pairs, published)
     return in_scope(catalog.scan(spark, database, ISSUES_TABLE), scope)
 
 
@@ -192,34 +194,34 @@ def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_merge_outcomes_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository: open, merged and closed-unmerged pull requests and the merge rate."""
-    return pull_reports.merge_outcomes(_current_pulls(spark, data_dir))
+    return pull_reports.merge_outcomes(_current_pulls(spark, data_dir, "state", "merged_at"))
 
 
 def pull_time_to_merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository: merged pull requests and mean, median and maximum hours to merge."""
-    return pull_reports.time_to_merge(_current_pulls(spark, data_dir))
+    return pull_reports.time_to_merge(_current_pulls(spark, data_dir, "created_at", "merged_at"))
 
 
 def approx_pull_merge_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository: approximate median and 90th percentile hours to merge."""
-    return pull_reports.approx_time_to_merge(_current_pulls(spark, data_dir))
+    return pull_reports.approx_time_to_merge(_current_pulls(spark, data_dir, "created_at", "merged_at"))
 
 
 def stale_open_pulls(
     spark: SparkSession, data_dir: str, as_of=pull_reports.DEFAULT_AS_OF, idle_days: int = 30
 ) -> DataFrame:
     """Open pull requests untouched for ``idle_days`` days before ``as_of``."""
-    return pull_reports.stale_open(_current_pulls(spark, data_dir), as_of, idle_days)
+    return pull_reports.stale_open(_current_pulls(spark, data_dir, "state", "title", "author", "updated_at"), as_of, idle_days)
 
 
 def reviewer_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested reviewer: open pull requests waiting, repositories, oldest creation."""
-    return pull_reports.reviewer_load(_current_pulls(spark, data_dir))
+    return pull_reports.reviewer_load(_current_pulls(spark, data_dir, "state", "created_at", "requested_reviewers"))
 
 
 def assignee_open_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per assignee: open pull requests held and in how many repositories."""
-    return pull_reports.assignee_workload(_current_pulls(spark, data_dir))
+    return pull_reports.assignee_workload(_current_pulls(spark, data_dir, "state", "assignee"))
 
 
 def auto_merge_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,17 +231,17 @@ def auto_merge_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_title_prefix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull requests per repository and conventional title prefix."""
-    return pull_reports.title_prefix_counts(_current_pulls(spark, data_dir))
+    return pull_reports.title_prefix_counts(_current_pulls(spark, data_dir, "title"))
 
 
 def author_contribution_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The most active pull request authors of each repository."""
-    return pull_reports.author_ranking(_current_pulls(spark, data_dir), top)
+    return pull_reports.author_ranking(_current_pulls(spark, data_dir, "author", "merged_at"), top)
 
 
 def first_time_contributors_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository and month: first-time pull request authors."""
-    return pull_reports.first_time_contributors(_current_pulls(spark, data_dir))
+    return pull_reports.first_time_contributors(_current_pulls(spark, data_dir, "author", "created_at"))
 
 
 # ---------------------------------------------------------------- issue reports
@@ -265,16 +267,36 @@ def issue_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return issue_reports.label_counts(_current_issue_rows(spark, data_dir))
 
 
+# ---------------------------------------------------------------- answers
+
+
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: hours from a review request to their first review, to find overloaded ones."""
+    return responses.review_turnaround(read_table(spark, data_dir, "pull_events"))
+
+
+def pulls_awaiting_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review queue: open pull requests with reviewers who still owe an answer."""
+    return responses.awaiting_review(_pull_rows(spark, data_dir), read_table(spark, data_dir, "pull_events"))
+
+
+def issue_first_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository: hours from an issue's opening to its first comment by someone else."""
+    return responses.first_response_time(
+        current_issue_table(_feed(spark, data_dir)), read_table(spark, data_dir, "issue_comments")
+    )
+
+
 # ---------------------------------------------------------------- people
 
 
 def _items(spark, data_dir):
-    return people.authored_items(_current_pulls(spark, data_dir), _current_issue_rows(spark, data_dir))
+    return people.authored_items(_current_pulls(spark, data_dir, "author", "created_at"), _current_issue_rows(spark, data_dir))
 
 
 def monthly_activity_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository and month: pull requests opened and merged, issues opened and closed."""
-    return people.monthly_activity(_current_pulls(spark, data_dir), _current_issue_rows(spark, data_dir))
+    return people.monthly_activity(_current_pulls(spark, data_dir, "created_at", "merged_at"), _current_issue_rows(spark, data_dir))
 
 
 def contributor_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,4 +311,4 @@ def approx_distinct_authors_monthly(spark: SparkSession, data_dir: str) -> DataF
 
 def external_contribution_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository: share of merged pull requests by non-collaborators."""
-    return people.external_share(_current_pulls(spark, data_dir), read_table(spark, data_dir, "collaborators"))
+    return people.external_share(_current_pulls(spark, data_dir, "author", "merged_at"), read_table(spark, data_dir, "collaborators"))

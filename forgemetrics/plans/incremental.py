@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemetrics import catalog
-from forgemetrics.operators.activity import current_issue_rows, issues, pulls, quarantine
+from forgemetrics.operators.activity import PULL_COLUMNS, current_issue_rows, current_pull_table, issues, quarantine
 from forgemetrics.operators.downloads import flatten_events
 from forgemetrics.operators.incremental import EventStore, merge_issue_rows, merge_pull_rows
 from forgemetrics.progress import ProgressLog
@@ -85,8 +85,8 @@ def upsert_pull_request_state(
     rows = read_table(spark, data_dir, "pull_requests")
     version = _merge_runs(spark, rows, state_dir, merge_pull_rows, days_per_batch, max_batches)
     if version is None:
-        return pulls(rows.limit(0))
-    return pulls(spark.read.parquet(version))
+        return current_pull_table(rows.limit(0))
+    return spark.read.parquet(version).select(*PULL_COLUMNS)
 
 
 def upsert_issue_state(

@@ -29,11 +29,12 @@ def cross_source_weekly_activity(
     Each source is filtered to the project before anything else, so the scans read only
     its rows, and is reduced to one row per week before the four are combined.
     """
-    pulls = current_pull_table(read_table(spark, data_dir, "pull_requests").where(F.col("org") == org))
+    pull_rows = read_table(spark, data_dir, "pull_requests").where(F.col("org") == org)
+    pulls = current_pull_table(pull_rows, columns=["created_at"])
     issues = current_issue_rows(read_table(spark, data_dir, "issue_feed").where(F.col("org") == org)).select(
         parse_iso_utc(F.col("_parsed.created_at")).alias("created_at")
     )
-    qs = tagged(latest_questions(read_table(spark, data_dir, "questions")), [tag]).select(
+    qs = tagged(latest_questions(read_table(spark, data_dir, "questions"), "tags", "creation_date"), [tag]).select(
         epoch_to_ts("creation_date").alias("created_at")
     )
     dl = counted_events(read_table(spark, data_dir, "download_events").where(F.col("project") == package))

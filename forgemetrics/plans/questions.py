@@ -11,8 +11,8 @@ from forgemetrics.operators import questions as Q
 from forgemetrics.sources.tables import read_table
 
 
-def _latest(spark, data_dir):
-    return Q.latest_questions(read_table(spark, data_dir, "questions"))
+def _latest(spark, data_dir, *columns):
+    return Q.latest_questions(read_table(spark, data_dir, "questions"), *columns)
 
 
 def refresh_questions(
@@ -31,7 +31,7 @@ def refresh_questions(
 
 def top_questions_by_votes(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAGS[0], k: int = 10) -> DataFrame:
     """The ``k`` highest-voted questions carrying ``tag``."""
-    return Q.top_by_votes(_latest(spark, data_dir), tag, k)
+    return Q.top_by_votes(_latest(spark, data_dir, "tags", "score", "title", "link"), tag, k)
 
 
 def latest_question_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,37 +41,37 @@ def latest_question_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_values_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags and owner of each question as JSON text."""
-    return Q.nested_as_text(_latest(spark, data_dir))
+    return Q.nested_as_text(_latest(spark, data_dir, "tags", "owner"))
 
 
 def search_question_titles(spark: SparkSession, data_dir: str, term: str = "merge") -> DataFrame:
     """Questions whose decoded title contains ``term`` as a whole word, ignoring case."""
-    return Q.search_titles(_latest(spark, data_dir), term)
+    return Q.search_titles(_latest(spark, data_dir, "title", "score"), term)
 
 
 def question_tag_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag and month of creation: questions, answered and views."""
-    return Q.tag_monthly_trends(_latest(spark, data_dir))
+    return Q.tag_monthly_trends(_latest(spark, data_dir, "tags", "is_answered", "view_count", "creation_date"))
 
 
 def unanswered_question_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: unanswered questions, those without answers, and the oldest."""
-    return Q.unanswered_backlog(_latest(spark, data_dir))
+    return Q.unanswered_backlog(_latest(spark, data_dir, "tags", "is_answered", "answer_count", "creation_date"))
 
 
 def question_tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two tags are used on the same question."""
-    return Q.tag_cooccurrence(_latest(spark, data_dir))
+    return Q.tag_cooccurrence(_latest(spark, data_dir, "tags"))
 
 
 def question_score_quantiles_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: median and 90th percentile score and the mean."""
-    return Q.score_quantiles(_latest(spark, data_dir))
+    return Q.score_quantiles(_latest(spark, data_dir, "tags", "score"))
 
 
 def question_answer_rate_monthly(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAGS[0]) -> DataFrame:
     """For questions with ``tag``: answer rate and median views per month of creation."""
-    return Q.answer_rate_monthly(_latest(spark, data_dir), tag)
+    return Q.answer_rate_monthly(_latest(spark, data_dir, "tags", "is_answered", "view_count", "creation_date"), tag)
 
 
 def question_crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:

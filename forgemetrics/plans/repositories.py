@@ -60,7 +60,7 @@ def repo_health_scorecard(spark: SparkSession, data_dir: str, as_of=R.DEFAULT_AS
     return R.health_scorecard(
         R.latest_listing(_listings(spark, data_dir)),
         _collaborators(spark, data_dir),
-        current_pull_table(read_table(spark, data_dir, "pull_requests")),
+        current_pull_table(read_table(spark, data_dir, "pull_requests"), columns=["created_at", "merged_at"]),
         current_issue_table(read_table(spark, data_dir, "issue_feed")),
         as_of,
     )

@@ -6,10 +6,9 @@ WITH pr_parsed AS (
         PARTITION BY org, repo, number
         ORDER BY fetched_at DESC, u_ts DESC NULLS LAST,
                  CASE state WHEN 'closed' THEN 2 WHEN 'open' THEN 1 ELSE 0 END DESC, title DESC,
-                 id DESC NULLS LAST, page DESC NULLS LAST, pos DESC NULLS LAST, url DESC NULLS LAST,
-                 "user".login DESC NULLS LAST, created_at DESC NULLS LAST, updated_at DESC NULLS LAST,
-                 merged_at DESC NULLS LAST, closed_at DESC NULLS LAST, auto_merge DESC NULLS LAST,
-                 assignee DESC NULLS LAST, requested_reviewers DESC NULLS LAST, draft DESC NULLS LAST
+                 url DESC NULLS LAST, "user".login DESC NULLS LAST, auto_merge DESC NULLS LAST,
+                 created_at DESC NULLS LAST, merged_at DESC NULLS LAST, closed_at DESC NULLS LAST,
+                 assignee DESC NULLS LAST, requested_reviewers DESC NULLS LAST
     ) AS rn
     FROM pr_parsed
 ), cur AS (

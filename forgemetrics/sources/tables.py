@@ -16,7 +16,7 @@ LANDED_TABLES = (
     "questions",
     "download_events",
     "daily_reports",
-    "recent_reports",
+    "recent_reports", "issue_comments", "pull_events",
 )
 
 

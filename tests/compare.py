@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "repositories", "collaborators", "pull_requests", "issue_feed", "questions",
-    "download_events", "daily_reports", "recent_reports",
+    "download_events", "daily_reports", "recent_reports", "issue_comments", "pull_events",
 )
 
 

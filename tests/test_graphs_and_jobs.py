@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from forgemetrics import catalog
 from forgemetrics.operators.graph import connected_components, pagerank
 from forgemetrics.plans import activity, incremental
 
@@ -98,3 +99,22 @@ def test_scoped_refresh_leaves_other_repositories(spark, data_root, scratch_dir)
     assert _same(part, before.where((F.col("org") == "tidewell") & (F.col("repo") == "tidewell")))
     assert _same(spark.table(f"{db}.issues"), before)
     assert spark.table(f"{db}.issue_quarantine").count() == rejects
+
+
+def test_reports_read_only_what_they_need(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    plan = activity.pull_merge_outcomes_by_repo(spark, data)._jdf.queryExecution().executedPlan().toString()
+    schema = plan[plan.index("ReadSchema"):]
+    assert "merged_at" in schema and not any(c in schema for c in ("url", "auto_merge", "assignee", "requested_reviewers", "draft"))
+
+
+def test_colliding_repositories_get_views_of_their_own(spark, data_root, scratch_dir):
+    pairs = [("o-1", "a-b"), ("o-1", "a_b"), ("o_1", "A.b"), ("o_1", "other"), ("p", "a-b")]
+    names = catalog.repo_view_names("db", "_x", pairs)
+    assert len(set(names.values())) == len(pairs)
+    assert names["o_1", "other"] == ("db__o_1", "other_x") and names["p", "a-b"] == ("db__p", "a_b_x")
+    rows = spark.createDataFrame([(*pair, n) for n, pair in enumerate(pairs)], "org string, repo string, n long")
+    catalog.write_snapshot(rows, "views_test", "t", partition_by=("org", "repo"), root=scratch_dir)
+    views = catalog.publish_repo_views(spark, "views_test", "t", "_x", pairs[:2], pairs)
+    assert [spark.table(views[pair]).select("n").first()[0] for pair in pairs[:2]] == [0, 1]

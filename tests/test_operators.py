@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from forgemetrics.operators import downloads as D
 from forgemetrics.operators import questions as Q
 from forgemetrics.operators import repositories as R
-from forgemetrics.operators.activity import current_pulls, exclude_pulls, pulls, quarantine, valid_issue_rows
+from forgemetrics.operators.activity import current_pull_table, exclude_pulls, quarantine, valid_issue_rows
 
 PR_DDL = (
     "id bigint, org string, repo string, fetched_at timestamp, page int, pos int, number int, state string, "
@@ -30,14 +30,16 @@ def test_current_pull_ordering(spark):
         _pr(t2, 3, "open", "z"), _pr(t2, 3, "closed", "a"),                    # closed before open
         _pr(t2, 4, "open", "a"), _pr(t2, 4, "open", "b"),                      # greatest title
         _pr(t2, 5, "open", "p", page=1), _pr(t2, 5, "open", "p", page=2),      # page-shifted copy
+        _pr(t2, 6, "open", "p", user=None, page=2), _pr(t2, 6, "open", "p"),   # nulls lowest in a tie
     ]
-    got = {r["number"]: r for r in pulls(current_pulls(spark.createDataFrame(rows, PR_DDL))).collect()}
-    assert len(got) == 5
+    got = {r["number"]: r for r in current_pull_table(spark.createDataFrame(rows, PR_DDL)).collect()}
+    assert len(got) == 6
     assert got[1]["title"] == "b"
     assert got[2]["title"] == "y"
     assert got[3]["state"] == "closed"
     assert got[4]["title"] == "b"
     assert got[5]["author"] == "u"
+    assert got[6]["author"] == "u"
 
 
 def test_issue_feed_validation_and_pull_exclusion(spark):
