@@ -9,8 +9,6 @@ included unless a report says otherwise. Days are UTC calendar days.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,11 +83,6 @@ def chronological(daily: DataFrame) -> DataFrame:
     return daily.orderBy(F.col("name").asc(), F.col("date").asc_nulls_last())
 
 
-def combine(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name, keeping repeated rows."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 # ---------------------------------------------------------------- service reports
 
 
@@ -101,7 +94,7 @@ def latest_fetch(reports: DataFrame) -> DataFrame:
     ).drop("_p", "_f")
 
 
-def _report_date(df: DataFrame, src: str = "date", out: str = "date") -> DataFrame:
+def report_date(df: DataFrame, src: str = "date", out: str = "date") -> DataFrame:
     """Add ``out``: the ``YYYY-MM-DD`` text of ``src`` as a date, null for null or
     unparseable text."""
     c = F.col(src)
@@ -113,7 +106,7 @@ def daily_report(reports: DataFrame) -> DataFrame:
     ``without_mirrors`` rows removed, the category dropped, labelled with the package and
     in date order (nulls last). Repeated rows stay repeated."""
     rows = exclude_totals(latest_fetch(reports)).where(~F.col("category").eqNullSafe("without_mirrors"))
-    rows = _report_date(rows)
+    rows = report_date(rows)
     return chronological(rows.select("date", "downloads", F.col("package").alias("name")))
 
 
@@ -126,7 +119,7 @@ def recent_report(reports: DataFrame) -> DataFrame:
 def report_validation(reports: DataFrame) -> DataFrame:
     """Per fetched report: days present, days expected between its first and last date,
     missing days, and whether its ``Total`` equals the sum of its other rows."""
-    rows = _report_date(reports, "date", "_date")
+    rows = report_date(reports, "date", "_date")
     is_total = F.col("category").eqNullSafe("Total")
     out = rows.groupBy("package", "fetched_at").agg(
         F.countDistinct("_date").alias("days"),
@@ -148,7 +141,7 @@ def report_validation(reports: DataFrame) -> DataFrame:
 def reconciliation(reports: DataFrame, events: DataFrame) -> DataFrame:
     """Per package and day of its latest report's coverage: reported downloads with
     mirrors, downloads counted from the log, and the difference."""
-    rows = _report_date(latest_fetch(reports).where(F.col("category") == "with_mirrors"))
+    rows = report_date(latest_fetch(reports).where(F.col("category") == "with_mirrors"))
     reported = rows.where(F.col("date").isNotNull()).groupBy("package", "date").agg(
         F.sum("downloads").alias("reported")
     )
