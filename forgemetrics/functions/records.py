@@ -21,6 +21,10 @@ ISSUE_RECORD_DDL = (
     "labels ARRAY<STRUCT<name: STRING>>"
 )
 
+# From the first brace to the last one, with nothing around them, and keys in double quotes.
+# Spark's own JSON functions are lenient about both.
+_WHOLE_OBJECT = r'(?s)^\s*\{\s*(?:\}|".*\})\s*$'
+
 MALFORMED = "malformed"
 NOT_A_RECORD = "not_a_record"
 
@@ -31,7 +35,8 @@ def _col(c) -> Column:
 
 def record_keys(record) -> Column:
     """Top-level keys of a JSON object; null when the text is not a complete JSON object."""
-    return F.json_object_keys(_col(record))
+    record = _col(record)
+    return F.when(record.rlike(_WHOLE_OBJECT), F.json_object_keys(record))
 
 
 def has_key(record, key: str) -> Column:

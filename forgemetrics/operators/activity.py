@@ -92,8 +92,9 @@ def current_pull_table(
 def reviewer_logins(requested_reviewers) -> F.Column:
     """Distinct ``login`` values of the objects in a requested-reviewers JSON array text.
     Elements without a login, and unparseable text, contribute nothing."""
-    parsed = F.from_json(requested_reviewers, "array<struct<login: string>>")
-    logins = F.transform(parsed, lambda r: r["login"])
+    # Each element by itself: one that is no object must not void the others.
+    elements = F.from_json(requested_reviewers, "array<string>")
+    logins = F.transform(elements, lambda element: F.get_json_object(element, "$.login"))
     return F.array_distinct(F.filter(logins, lambda x: x.isNotNull()))
 
 

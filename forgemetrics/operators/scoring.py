@@ -76,11 +76,12 @@ def question_features(latest: DataFrame) -> DataFrame:
     )
 
 
-def answer_likelihood(latest: DataFrame) -> DataFrame:
-    """Score unanswered questions by the probability of getting an answer, learned from
-    all questions' answered state."""
+def answer_likelihood(latest: DataFrame, settled_days: int = 30) -> DataFrame:
+    """Score unanswered questions by the probability of getting an answer, learned from the
+    answered state of questions that were at least ``settled_days`` old when crawled: a recent
+    question without an answer has not failed yet."""
     feats = question_features(latest)
-    train = feats.withColumn("label", F.col("is_answered").cast("double"))
+    train = feats.where(F.col("log_age") >= F.log1p(F.lit(24.0 * settled_days))).withColumn("label", F.col("is_answered").cast("double"))
     numeric = ["log_views", "score", "n_tags", "title_len", "log_age", "no_owner"]
     scored = _fit_and_score(train, feats.where(~F.col("is_answered")), numeric, [], "label")
     return scored.select("id", "title", "answer_count", F.col("probability_1").alias("answer_probability"))

@@ -14,7 +14,8 @@ def infer_schema(spark: SparkSession, records: DataFrame, column: str, scratch:
     become strings). The texts are staged under ``scratch`` and inferred by Spark's JSON
     reader, which infers per partition and merges the partial schemas, so no record list is
     gathered anywhere. Text that is not valid JSON is ignored."""
-    records.select(F.col(column).alias("value")).write.mode("errorifexists").text(scratch)
+    # One record a line: a line break within a record can only be white space between its parts.
+    records.select(F.regexp_replace(column, "[\r\n]+", " ").alias("value")).write.mode("errorifexists").text(scratch)
     schema = spark.read.option("mode", "DROPMALFORMED").option("samplingRatio", 1.0).json(scratch).schema
     return StructType([f for f in schema.fields if f.name != "_corrupt_record"])
 
@@ -40,8 +41,3 @@ def parse_declared(records: DataFrame, column: str, schema: StructType | str, st
     does not fit fails the job; otherwise misfits give null fields."""
     opts = {"mode": "FAILFAST"} if strict else {"mode": "PERMISSIVE"}
     return records.withColumn("_parsed", F.from_json(F.col(column), schema, opts))
-
-
-def parse_inferred(spark: SparkSession, records: DataFrame, column: str, scratch: str) -> DataFrame:
-    """Parse JSON text with a schema inferred from the records themselves."""
-    return parse_declared(records, column, infer_schema(spark, records, column, scratch))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from forgemetrics.operators import downloads as D
 from forgemetrics.operators import questions as Q
 from forgemetrics.operators import repositories as R
-from forgemetrics.operators.activity import current_pull_table, exclude_pulls, quarantine, valid_issue_rows
+from forgemetrics.operators.activity import current_pull_table, exclude_pulls, quarantine, reviewer_logins, valid_issue_rows
+from forgemetrics.sources.inference import infer_schema
 
 PR_DDL = (
     "id bigint, org string, repo string, fetched_at timestamp, page int, pos int, number int, state string, "
@@ -55,14 +56,30 @@ def test_issue_feed_validation_and_pull_exclusion(spark):
         '[1, 2]',
         '{"number": 2147483648, "id": 14}',
         '{"number": "6", "id": 15}',
+        '{"number": 7, "id": 16} trailing',
+        "{'number': 8, 'id': 17}",
+        ' {"number": 9,\n "id": 18}\n',
     ]
     feed = spark.createDataFrame([("o", "r", t, 1, i, rec) for i, rec in enumerate(records)], FEED_DDL)
     reasons = {r["pos"]: r["reason"] for r in quarantine(feed).collect()}
-    assert reasons == {4: "not_a_record", 5: "malformed", 6: "malformed", 7: "not_a_record", 8: "not_a_record"}
+    assert reasons == {4: "not_a_record", 5: "malformed", 6: "malformed", 7: "not_a_record", 8: "not_a_record", 9: "malformed", 10: "malformed"}
     valid = sorted(r["number"] for r in valid_issue_rows(feed).collect())
-    assert valid == [1]
+    assert valid == [1, 9]
     kept = sorted(r["pos"] for r in exclude_pulls(feed).collect())
-    assert kept == [0, 4, 5, 6, 7, 8]
+    assert kept == [0, 4, 5, 6, 7, 8, 9, 10, 11]
+
+
+def test_reviewer_logins(spark):
+    # Made-up reviewer lists: mixed elements, no list, no login, twice the same.
+    texts = ['[{"login": "a"}, 5, "b", null, {"id": 1}, {"login": "a"}, {"login": "c"}]', '{"login": "a"}', "[{", "", None, "[]"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(reviewer_logins(F.col("t")))
+    assert [r[0] or [] for r in df.collect()] == [["a", "c"], [], [], [], [], []]
+
+
+def test_schema_spans_line_breaks(spark, scratch_dir):
+    df = spark.createDataFrame([('{"a": 1,\r\n "b": "x"}',), ('{"a": 1.5}',)], "t string")
+    schema = infer_schema(spark, df, "t", f"{scratch_dir}/texts")
+    assert {f.name: f.dataType.simpleString() for f in schema} == {"a": "double", "b": "string"}
 
 
 def test_exclude_totals_and_mirrors(spark):
