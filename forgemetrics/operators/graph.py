@@ -34,6 +34,9 @@ def pagerank(
     nodes without out-edges spread theirs evenly over all nodes; every node also gets
     ``(1 - damping) / N``. Iterates to an L1 change below ``tol``, or fails after ``max_iter``
     iterations. Returns ``(id, rank)``.
+
+    What is spread evenly raises all ranks by one factor, so the iteration leaves it out and
+    the ranks are scaled to sum to 1 at the end.
     """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
@@ -43,32 +46,26 @@ def pagerank(
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     links = links.checkpoint()
-    flagged = nodes.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_dangling")), "id", "left")
-    flagged = flagged.select("id", F.coalesce("_dangling", F.lit(True)).alias("dangling")).checkpoint()
-    ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank"))
+    start = (1.0 - damping) / n
+    ranks = nodes.select("id", F.lit(start).alias("rank")).checkpoint()
     for i in range(1, max_iter + 1):
-        dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (
             links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
         new = ranks.join(contrib, "id", "left").select(
-            "id", "dangling", (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
+            "id", (F.lit(start) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
+        ranks = new.drop("_old")
         if i % checkpoint_every == 0:
             new = new.checkpoint()
-            change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            ranks = new.drop("_old")
-            if change < tol:
-                break
-        else:
             ranks = new.drop("_old")
-    else:
-        raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} iterations")
-    return ranks.select("id", "rank")
+            change, total = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))), F.sum("rank")).first()
+            if change < tol * total:
+                return ranks.select("id", (F.col("rank") / total).alias("rank"))
+    raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} iterations")
 
 
 def linked_components(edges: DataFrame) -> DataFrame:
