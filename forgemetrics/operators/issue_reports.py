@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemetrics.functions.times import days_between, hours_between, parse_iso_utc, ts_literal
+from forgemetrics.operators.quantiles import MEDIAN, median, share_rank, with_values_at_ranks
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -37,7 +38,7 @@ def close_latency(current_rows: DataFrame) -> DataFrame:
 
     ``current_rows`` are current issue rows with ``_parsed`` fields (closing time is not a
     published column). The 90th percentile is the smallest value with at least 90% of
-    values at or below it (``percentile_disc``).
+    values at or below it.
     """
     p = F.col("_parsed")
     created = parse_iso_utc(p["created_at"])
@@ -45,10 +46,10 @@ def close_latency(current_rows: DataFrame) -> DataFrame:
     rows = current_rows.where(
         (p["state"] == "closed") & created.isNotNull() & closed.isNotNull() & (closed >= created)
     ).select("org", "repo", hours_between(created, closed).alias("hours"))
-    return rows.groupBy("org", "repo").agg(
-        F.count(F.lit(1)).alias("closed"),
-        F.median("hours").alias("median_hours"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY hours)").alias("p90_hours"),
+    totals = rows.groupBy("org", "repo").agg(F.count(F.lit(1)).alias("closed"))
+    ranks = MEDIAN | {"p90_hours": share_rank(90)}
+    return with_values_at_ranks(totals, rows, ["org", "repo"], "hours", ranks, width=24).select(
+        "org", "repo", "closed", median().alias("median_hours"), "p90_hours"
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgemetrics.functions.times import hours_between, parse_iso_utc
 from forgemetrics.operators.activity import PULL_COLUMNS, PULL_KEY, current_pulls, listed_pulls
+from forgemetrics.operators.quantiles import MEDIAN, median, with_values_at_ranks
 
 
 def review_steps(pull_events: DataFrame) -> DataFrame:
@@ -73,8 +74,10 @@ def first_response_time(current_issues: DataFrame, comments: DataFrame) -> DataF
     by_other = F.col("user").isNull() | (F.col("user") != F.col("login"))
     answers = (F.col("id") == F.col("issue_id")) & (F.col("at") >= F.col("opened")) & by_other
     first = issues.join(said, answers, "left").groupBy("org", "repo", "number", "opened").agg(F.min("at").alias("answer"))
-    return first.groupBy("org", "repo").agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.count("answer").alias("responded"),
-        F.median(hours_between("opened", "answer")).alias("median_hours"),
+    waits = first.select("org", "repo", hours_between("opened", "answer").alias("hours"))
+    totals = waits.groupBy("org", "repo").agg(
+        F.count(F.lit(1)).alias("issues"), F.count("hours").alias("responded")
+    )
+    return with_values_at_ranks(totals, waits, ["org", "repo"], "hours", MEDIAN, width=24).select(
+        "org", "repo", "issues", "responded", median().alias("median_hours")
     )

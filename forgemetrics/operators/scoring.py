@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,12 @@ from forgemetrics.functions.times import epoch_to_ts, hours_between
 from forgemetrics.operators.activity import assignee_login, reviewer_logins
 from forgemetrics.operators.people import collaborator_sets
 
+HASHED = 1_024  # features that the values of a text column are hashed to
 
 def _fit_and_score(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str], label: str):
-    stages = []
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-        encoded.append(f"{c}_oh")
+    # Free text has any number of values: hashing them needs no list of all on the driver.
+    stages = [FeatureHasher(inputCols=[c], outputCol=f"{c}_hashed", numFeatures=HASHED) for c in categorical]
+    encoded = [f"{c}_hashed" for c in categorical]
     stages.append(VectorAssembler(inputCols=numeric + encoded, outputCol="features", handleInvalid="keep"))
     stages.append(LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01))
     model = Pipeline(stages=stages).fit(train)
