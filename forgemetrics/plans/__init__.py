@@ -30,6 +30,7 @@ REPORTS = {
         "issue_backlog_aging", "issue_close_latency", "top_reacted_issues", "issue_label_counts",
         "monthly_activity_by_repo", "contributor_retention_monthly", "approx_distinct_authors_monthly",
         "external_contribution_share", "review_turnaround", "pulls_awaiting_review", "issue_first_response_time",
+        "likely_duplicate_issues", "recommend_reviewers",
     ]),
     **_public(repositories, [
         "refresh_repositories", "repos_missing_collaborators", "repo_star_growth", "language_license_summary",

@@ -11,7 +11,7 @@ from forgemetrics import catalog
 from forgemetrics.config import DEFAULT_DATABASE, DEFAULT_ORG, DEFAULT_REPOS, ISSUES_SUFFIX, PULLS_SUFFIX
 from forgemetrics.functions.text import relation_base
 from forgemetrics.functions.times import parse_iso_utc
-from forgemetrics.operators import issue_reports, people, pull_reports, responses
+from forgemetrics.operators import duplicates, issue_reports, people, pull_reports, responses, reviewers
 from forgemetrics.operators.activity import (
     current_issue_rows,
     current_issue_table,
@@ -267,9 +267,19 @@ def issue_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return issue_reports.label_counts(_current_issue_rows(spark, data_dir))
 
 
+def likely_duplicate_issues(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Open issues that probably repeat an earlier one of their repository, for closing them."""
+    return duplicates.likely_duplicates(current_issue_table(_feed(spark, data_dir)), min_similarity)
+
+
 # ---------------------------------------------------------------- answers
 
 
+def recommend_reviewers(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Who could review each open pull request that nobody was asked to review."""
+    return reviewers.recommended_reviewers(_pull_rows(spark, data_dir), read_table(spark, data_dir, "pull_events"), top)
+
+
 def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer: hours from a review request to their first review, to find overloaded ones."""
     return responses.review_turnaround(read_table(spark, data_dir, "pull_events"))
