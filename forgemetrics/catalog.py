@@ -12,6 +12,9 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +53,16 @@ def new_version() -> str:
     return f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:10]}"
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A written version of ``db.table`` that readers of ``db.table`` don't see yet."""
+
+    db: str
+    table: str
+    versioned: str
+    columns: tuple[str, ...]
+
+
 def write_snapshot(
     df: DataFrame,
     db: str,
@@ -61,9 +74,23 @@ def write_snapshot(
 ) -> str:
     """Replace the contents of ``db.table`` with ``df``; rows missing from ``df`` disappear.
 
-    Writes ``db.table__<version>`` at a fresh path, then points the view ``db.table`` at it,
-    selecting the columns in ``df``'s order. Returns the versioned table name.
+    Stages a snapshot, then shows it. Returns the versioned table name.
     """
+    snapshot = stage_snapshot(df, db, table, partition_by=partition_by, sort_within=sort_within, root=root)
+    show_snapshot(df.sparkSession, snapshot)
+    return f"{db}.{snapshot.versioned}"
+
+
+def stage_snapshot(
+    df: DataFrame,
+    db: str,
+    table: str,
+    *,
+    partition_by: tuple[str, ...] = (),
+    sort_within: tuple[str, ...] = (),
+    root: str | None = None,
+) -> Snapshot:
+    """Write ``df`` as ``db.table__<version>`` at a fresh path, leaving ``db.table`` as it is."""
     spark = df.sparkSession
     ensure_database(spark, db)
     version = new_version()
@@ -82,9 +109,35 @@ def write_snapshot(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{_q(db)}.{_q(versioned)}")
-    cols = ", ".join(_q(c) for c in df.columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {_q(db)}.{_q(table)} AS SELECT {cols} FROM {_q(db)}.{_q(versioned)}")
-    return f"{db}.{versioned}"
+    return Snapshot(db, table, versioned, tuple(df.columns))
+
+
+def show_snapshot(spark: SparkSession, snapshot: Snapshot) -> None:
+    """Point the view ``db.table`` at the snapshot, with the columns in its order."""
+    cols = ", ".join(_q(c) for c in snapshot.columns)
+    db = _q(snapshot.db)
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{_q(snapshot.table)} AS SELECT {cols} FROM {db}.{_q(snapshot.versioned)}")
+
+
+@contextmanager
+def all_or_nothing(spark: SparkSession, db: str, tables: list[str]) -> Iterator[None]:
+    """If the body fails, point the views ``tables`` of ``db`` back to what they showed before;
+    views that did not exist then are dropped."""
+    before = {table: _view_query(spark, db, table) for table in tables}
+    try:
+        yield
+    except BaseException:
+        for table, query in before.items():
+            view = f"{_q(db)}.{_q(table)}"
+            spark.sql(f"DROP VIEW IF EXISTS {view}" if query is None else f"CREATE OR REPLACE VIEW {view} AS {query}")
+        raise
+
+
+def _view_query(spark: SparkSession, db: str, table: str) -> str | None:
+    name = f"{_q(db)}.{_q(table)}"
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").first()["data_type"]
 
 
 def org_database(db: str, org: str) -> str:

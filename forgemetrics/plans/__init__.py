@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from forgemetrics.plans import activity, downloads, graphs, incremental, overview, questions, repositories, schemas, scores
+from forgemetrics.plans import activity, downloads, graphs, incremental, overview, publishing, questions, repositories, schemas, scores
 from forgemetrics.streaming import jobs as streams
 
 REFERENCE_SQL_DIR = str(Path(__file__).with_name("sql"))
@@ -51,6 +51,7 @@ REPORTS = {
         "daily_report_validation", "late_event_audit", "download_anomaly_flags", "download_trend_forecast",
         "approx_top_versions", "sampled_daily_downloads_estimate",
     ]),
+    **_public(publishing, ["refresh_all_tables"]),
     **_public(overview, ["cross_source_weekly_activity"]),
     **_public(incremental, ["upsert_pull_request_state", "upsert_issue_state", "ingest_download_events_incremental"]),
     **_public(streams, [

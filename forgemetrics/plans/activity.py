@@ -44,10 +44,10 @@ def _current_issue_rows(spark, data_dir):
     return current_issue_rows(_feed(spark, data_dir))
 
 
-def _published_pairs(spark: SparkSession, db: str, table: str) -> list[tuple[str, str]]:
-    # Partition values of the table just written: one row per repository, not per record.
-    rows = spark.table(f"`{db}`.`{table}`").select("org", "repo").distinct().collect()
-    return [(r["org"], r["repo"]) for r in rows]
+def repositories_in(rows: DataFrame) -> list[tuple[str, str]]:
+    """The ``(org, repo)`` pairs of ``rows``: one entry per repository, not per record."""
+    pairs = rows.select("org", "repo").where(F.col("org").isNotNull() & F.col("repo").isNotNull()).distinct()
+    return [(r["org"], r["repo"]) for r in pairs.collect()]
 
 
 def _beside_others(rows: DataFrame, db: str, table: str, scope: list[tuple[str, str]] | None) -> DataFrame:
@@ -80,7 +80,7 @@ def refresh_pull_requests(
     catalog.ensure_database(spark, database)
     table = _beside_others(table, database, PULLS_TABLE, scope)
     catalog.write_snapshot(table, database, PULLS_TABLE, partition_by=("org", "repo"), root=root)
-    published = _published_pairs(spark, database, PULLS_TABLE)
+    published = repositories_in(catalog.scan(spark, database, PULLS_TABLE))
     pairs = published if scope is None else scope
     catalog.publish_repo_views(spark, database, PULLS_TABLE, PULLS_SUFFIX, pairs, published)
     return in_scope(catalog.scan(spark, database, PULLS_TABLE), scope)
@@ -101,8 +101,9 @@ def refresh_issues(
     catalog.write_snapshot(rejects, database, ISSUE_QUARANTINE_TABLE, root=root)
     table = _beside_others(current_issue_table(feed), database, ISSUES_TABLE, scope)
     catalog.write_snapshot(table, database, ISSUES_TABLE, partition_by=("org", "repo"), root=root)
-    published = _published_pairs(spark, database, ISSUES_TABLE)
-    pairs = published if scope is None else scope
+    published = repositories_in(catalog.scan(spark, database, ISSUES_TABLE))
+    # The feed also lists repositories that have pull requests only: their views are empty.
+    pairs = repositories_in(feed) if scope is None else scope
     catalog.publish_repo_views(spark, database, ISSUES_TABLE, ISSUES_SUFFIX, pairs, published)
     return in_scope(catalog.scan(spark, database, ISSUES_TABLE), scope)
 
