@@ -18,7 +18,9 @@ from forgemetrics.operators.incremental import EventStore, merge_issue_rows, mer
 from forgemetrics.progress import ProgressLog
 from forgemetrics.sources.tables import read_table
 
-def _fresh_state(spark: SparkSession, job: str) -> str:
+
+def fresh_state(spark: SparkSession, job: str) -> str:
+    """A new folder for the state of ``job``, shared by all executors."""
     return f"{catalog.state_root(spark)}/{job}/{catalog.new_version()}"
 
 
@@ -81,7 +83,7 @@ def upsert_pull_request_state(
     current-record ordering. ``max_batches`` stops early (the next call with the same
     ``state_dir`` resumes). Returns the published pull request columns of the target.
     """
-    state_dir = state_dir or _fresh_state(spark, "upsert_pull_request_state")
+    state_dir = state_dir or fresh_state(spark, "upsert_pull_request_state")
     rows = read_table(spark, data_dir, "pull_requests")
     version = _merge_runs(spark, rows, state_dir, merge_pull_rows, days_per_batch, max_batches)
     if version is None:
@@ -99,7 +101,7 @@ def upsert_issue_state(
     """Keep the current issue table by merging fetch runs of the raw issue feed into it,
     quarantining each batch's invalid records (once per batch, replaced if the batch is
     redone). Returns the published issue columns of the target."""
-    state_dir = state_dir or _fresh_state(spark, "upsert_issue_state")
+    state_dir = state_dir or fresh_state(spark, "upsert_issue_state")
     rows = read_table(spark, data_dir, "issue_feed")
 
     def rejects(k, batch):
@@ -125,7 +127,7 @@ def ingest_download_events_incremental(
     its append commits; a batch redone after a stop adds nothing. Late rows land in their
     event day's partition. Returns the store.
     """
-    state_dir = state_dir or _fresh_state(spark, "ingest_download_events")
+    state_dir = state_dir or fresh_state(spark, "ingest_download_events")
     events = read_table(spark, data_dir, "download_events")
     store = EventStore(spark, f"{state_dir}/events")
     log = ProgressLog(spark, state_dir)

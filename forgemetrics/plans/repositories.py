@@ -9,6 +9,8 @@ from forgemetrics import catalog
 from forgemetrics.config import DEFAULT_DATABASE, REPOS_TABLE
 from forgemetrics.operators import repositories as R
 from forgemetrics.operators.activity import current_issue_table, current_pull_table
+from forgemetrics.plans.incremental import fresh_state
+from forgemetrics.progress import ProgressLog
 from forgemetrics.sources.tables import read_table
 
 
@@ -50,9 +52,27 @@ def org_repository_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.owner_summary(R.latest_listing(_listings(spark, data_dir)))
 
 
-def repository_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions of each repository's descriptive attributes with validity intervals."""
-    return R.history(_listings(spark, data_dir))
+def repository_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Versions of each repository's descriptive attributes with validity intervals.
+
+    The history is kept under ``state_dir`` (by default a fresh folder). Each run merges the
+    listings that are newer than those merged before. Should older ones have landed late, the
+    history is made anew from all listings.
+    """
+    log = ProgressLog(spark, state_dir or fresh_state(spark, "repository_history"))
+    listings, last = _listings(spark, data_dir), log.last()
+    newer, known = listings, None
+    if last:
+        is_newer = F.unix_micros("fetched_at") > int(last.high_water)
+        if listings.where(~is_newer).count() == log.merged_rows()[last.high_water]:
+            newer, known = listings.where(is_newer), spark.read.parquet(last.version)
+    newest = newer.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    if newest is None:
+        return R.history(listings) if known is None else known
+    path = log.new_version_path()
+    R.history(newer, known).write.parquet(path)
+    log.record(last.batch + 1 if last else 0, str(newest), path, listings.where(F.unix_micros("fetched_at") <= newest).count())
+    return spark.read.parquet(path)
 
 
 def repo_health_scorecard(spark: SparkSession, data_dir: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
