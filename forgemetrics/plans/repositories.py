@@ -34,7 +34,8 @@ def refresh_repositories(
 
 def repos_missing_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories of the latest listings for which no collaborator was found."""
-    return R.missing_collaborators(R.latest_listing(_listings(spark, data_dir)), _collaborators(spark, data_dir))
+    listing = R.latest_listing(_listings(spark, data_dir), "name", "full_name", "stargazers_count")
+    return R.missing_collaborators(listing, _collaborators(spark, data_dir))
 
 
 def repo_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +45,14 @@ def repo_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories, stars and forks per language and license of the latest listings."""
-    return R.language_license(R.latest_listing(_listings(spark, data_dir)))
+    columns = "language", "license", "stargazers_count", "forks_count"
+    return R.language_license(R.latest_listing(_listings(spark, data_dir), *columns))
 
 
 def org_repository_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner: repositories, stars, forks and most common language."""
-    return R.owner_summary(R.latest_listing(_listings(spark, data_dir)))
+    columns = "language", "stargazers_count", "forks_count"
+    return R.owner_summary(R.latest_listing(_listings(spark, data_dir), *columns))
 
 
 def repository_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -77,8 +80,9 @@ def repository_history(spark: SparkSession, data_dir: str, state_dir: str | None
 
 def repo_health_scorecard(spark: SparkSession, data_dir: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
     """One health line per repository of the latest listings."""
+    columns = "name", "full_name", "stargazers_count", "forks_count", "open_issues"
     return R.health_scorecard(
-        R.latest_listing(_listings(spark, data_dir)),
+        R.latest_listing(_listings(spark, data_dir), *columns),
         _collaborators(spark, data_dir),
         current_pull_table(read_table(spark, data_dir, "pull_requests"), columns=["created_at", "merged_at"]),
         current_issue_table(read_table(spark, data_dir, "issue_feed")),
