@@ -50,7 +50,7 @@ WEAK = (
     ),
     Part(
         "key",
-        r"(?<![A-Za-z0-9+/=_-])(?=[a-z+/0-9]*[A-Z])(?=[A-Z+/0-9]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}+={0,2}",
+        r"(?<![A-Za-z0-9+/_-])(?=[a-z+/0-9]*[A-Z])(?=[A-Z+/0-9]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}+={0,2}",
         "secret",
     ),
     Part("endpoint", r"""\b[A-Za-z][A-Za-z0-9+.-]{1,15}+://[^\s"'<>]{4,}""", "endpoint"),
