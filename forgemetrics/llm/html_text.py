@@ -41,13 +41,19 @@ NOISE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their end tag, whatever it looks like.
 RAW = frozenset("script style textarea title xmp".split())
-#: Words in a class, id or role that mark a branch as part of the site's frame.
+#: Classes, ids and roles that mark a branch as part of the site's frame, also when joined with
+#: each other or with words for a box (cookie-banner, comment-list), but not with any other word.
 NOISE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer gdpr header menu modal nav navbar navigation newsletter notice notices"
     " pagination popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe"
     " toolbar widget".split()
 )
+BOX_NAMES = frozenset("area bar block box item items list section site slot unit".split())
+#: Those of them whose articles are other people's or other pages' texts.
+OTHERS_NAMES = frozenset(
+    "ad ads advert advertisement adverts comment comments disqus promo related replies sponsor sponsored".split()
+)
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.DOTALL
@@ -56,10 +62,15 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 NAME_PART = re.compile("[a-z]+")
 
 
+#: What markup declares. Main content stays within FRAME; within OTHERS, unless the page has more
+#: of it elsewhere; and never within NEVER.
+MAIN, FRAME, OTHERS, NEVER = -1, 1, 2, 3
+
+
 @dataclass
 class Node:
-    """An element that can be removed with all it holds. ``declared``: 1 for main content, -1
-    for the site's frame, 0 where markup says nothing."""
+    """An element that can be removed with all it holds. ``declared``: MAIN for main content,
+    FRAME, OTHERS or NEVER for what goes, 0 where markup says nothing."""
 
     name: str
     path: str
@@ -74,10 +85,19 @@ class Page:
     blocks: list[tuple[int, str]]  # node and text, in page order
 
 
-def _declared(name: str, names: set[str]) -> int:
-    if name in NOISE or (not names.isdisjoint(NOISE_NAMES) and name not in ("body", "html")):
-        return -1
-    return 1 if name in ("article", "main") or names == {"main"} else 0
+def _declared(name: str, names: list[str]) -> int:
+    if name in NOISE:
+        return NEVER
+    if name in ("article", "main") or names == ["main"]:
+        return MAIN
+    if name in ("body", "html"):
+        return 0
+    found = 0
+    for whole in names:
+        words = set(NAME_PART.findall(whole))
+        if not words.isdisjoint(NOISE_NAMES) and words <= NOISE_NAMES | BOX_NAMES:
+            found = max(found, FRAME if words.isdisjoint(OTHERS_NAMES) else OTHERS)
+    return found
 
 
 def parse(html: str | None) -> Page:
@@ -128,48 +148,70 @@ def parse(html: str | None) -> Page:
         if name in VOID:
             continue
         values = ["".join(found[1:]) for found in ATTRIBUTE.findall(attributes)]
-        names = set(NAME_PART.findall(" ".join(values).lower())) if values else set()
+        names = " ".join(values).lower().split()
         heading = len(name) == 2 and name[0] == "h"
         declared = 0 if heading else _declared(name, names)
         if name in CONTAINERS or declared:
             close_block()
-            label = ".".join([name, *sorted(names)])
+            label = ".".join([name, *sorted(set(NAME_PART.findall(" ".join(names))))])
             nodes.append(Node(name, f"{nodes[now].path}/{label}", now, declared))
             now = len(nodes) - 1
     close_block()
     return page
 
 
-def style_marks(page: Page) -> list[dict]:
-    """For each style node of a page, hashes of its presentation and of its content."""
+def _signed(data: str) -> int:
     from xxhash import xxh64_intdigest
 
-    signed = lambda data: xxh64_intdigest(data) - (1 << 63)
+    return xxh64_intdigest(data) - (1 << 63)
+
+
+def _contents(page: Page) -> list[int]:
+    """For each node, a hash of the text in it; the first is that of the whole page."""
     content: list[list[str]] = [[] for _ in page.nodes]
     for node, text in page.blocks:
-        mark = f"{xxh64_intdigest(text):x}"
-        while node > 0:
+        mark = f"{_signed(text):x}"
+        while node >= 0:
             content[node].append(mark)
             node = page.nodes[node].parent
+    return [_signed(" ".join(texts)) for texts in content]
+
+
+def style_marks(page: Page) -> list[dict]:
+    """For each style node of a page, hashes of its presentation and of its content."""
+    contents = _contents(page)[1:]
     return [
-        {"node": signed(n.path), "elements": signed(" ".join(n.elements)), "content": signed(" ".join(texts))}
-        for n, texts in zip(page.nodes[1:], content[1:])
+        {"node": _signed(n.path), "elements": _signed(" ".join(n.elements)), "content": content}
+        for n, content in zip(page.nodes[1:], contents)
     ]
 
 
-def main_text(page: Page, frame: set[int]) -> str:
-    """The blocks that matter, one a line. ``frame`` has the hashes of the site's nodes of low
-    importance; a declared role outweighs it. If a page declares main content, that is all."""
-    from xxhash import xxh64_intdigest
+def _branches(page: Page, low: list[bool], spares: int) -> tuple[list[bool], list[bool]]:
+    """For each node, whether it is removed and whether it is main content. Main content stays
+    in branches that go for a reason up to ``spares``."""
+    reasons, main = [0], [False]
+    for node, is_low in zip(page.nodes[1:], low[1:]):
+        reason = reasons[node.parent]
+        if node.declared == MAIN:
+            reason = 0 if reason <= spares else reason
+        else:
+            reason = max(reason, node.declared, FRAME if is_low and not main[node.parent] else 0)
+        reasons.append(reason)
+        main.append(not reason and (node.declared == MAIN or main[node.parent]))
+    return [reason > 0 for reason in reasons], main
 
-    removed, main = [False], [False]
-    for node in page.nodes[1:]:
-        low = node.declared < 0 or (
-            node.declared == 0 and not main[node.parent] and xxh64_intdigest(node.path) - (1 << 63) in frame
-        )
-        removed.append(removed[node.parent] or low)
-        main.append(main[node.parent] or (node.declared > 0 and not removed[-1]))
+
+def main_text(page: Page, frame: set[int]) -> str:
+    """The blocks that matter, one a line. ``frame`` has the hashes of the site's nodes
+    of low importance; only an element declared as main content outweighs it. If a page declares
+    such content, that is all, unless it stands only among comments and the like."""
+    low = [False] * len(page.nodes)
+    if frame:
+        low = [_signed(node.path) in frame for node in page.nodes]
+    removed, main = _branches(page, low, FRAME)
     some = any(main)
+    if not some:
+        removed, _ = _branches(page, low, OTHERS)
     return "\n".join(text for node, text in page.blocks if not removed[node] and (main[node] or not some))
 
 
