@@ -5,7 +5,8 @@ classes become one style node. Entropy tells how much a node matters. One whose
 (the elements in it) and content (its text) are the same on most pages belongs to the site's
 frame; one that differs from page to page carries content. What markup itself declares, such as
 an article, a menu or an advert, is added to the measured importance, and every branch of a
-page that stays below a threshold is removed.
+page that stays below a threshold is removed. Boxes and contents can share a path, so a text that
+returns on many pages of a host is measured apart from the other texts at its path.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from forgemetrics.llm.url_filter import host_of
 
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 10  # pages from which a node's entropy tells something
+COMMON = 0.1  # share of a host's pages from which a text is measured on its own
 
 #: Elements that hold other blocks, and those that are blocks of text themselves.
 CONTAINERS = frozenset(
@@ -178,10 +180,10 @@ def _contents(page: Page) -> list[int]:
 
 
 def style_marks(page: Page) -> list[dict]:
-    """For each style node of a page, hashes of its presentation and of its content."""
-    contents = _contents(page)[1:]
+    """For each style node of a page, hashes of its presentation, its content and the page's."""
+    whole, *contents = _contents(page)
     return [
-        {"node": _signed(n.path), "elements": _signed(" ".join(n.elements)), "content": content}
+        {"node": _signed(n.path), "elements": _signed(" ".join(n.elements)), "content": content, "page": whole}
         for n, content in zip(page.nodes[1:], contents)
     ]
 
@@ -195,19 +197,21 @@ def _branches(page: Page, low: list[bool], spares: int) -> tuple[list[bool], lis
         if node.declared == MAIN:
             reason = 0 if reason <= spares else reason
         else:
-            reason = max(reason, node.declared, FRAME if is_low and not main[node.parent] else 0)
+            reason = max(reason, node.declared, FRAME if is_low else 0)
         reasons.append(reason)
         main.append(not reason and (node.declared == MAIN or main[node.parent]))
     return [reason > 0 for reason in reasons], main
 
 
 def main_text(page: Page, frame: set[int]) -> str:
-    """The blocks that matter, one a line. ``frame`` has the hashes of the site's nodes
+    """The blocks that matter, one a line. ``frame`` has the hashes of the site's nodes and texts
     of low importance; only an element declared as main content outweighs it. If a page declares
     such content, that is all, unless it stands only among comments and the like."""
     low = [False] * len(page.nodes)
     if frame:
-        low = [_signed(node.path) in frame for node in page.nodes]
+        for at, (node, content) in enumerate(zip(page.nodes, _contents(page))):
+            path = _signed(node.path)
+            low[at] = path in frame or path ^ content in frame
     removed, main = _branches(page, low, FRAME)
     some = any(main)
     if not some:
@@ -223,27 +227,36 @@ def site_frames(pages: DataFrame, html_col: str = "html") -> DataFrame:
     if it returns on many pages, which bounds the frame by the elements of a page.
     """
 
-    @F.pandas_udf("array<struct<node: bigint, elements: bigint, content: bigint>>")
+    @F.pandas_udf("array<struct<node: bigint, elements: bigint, content: bigint, page: bigint>>")
     def marks(html: pd.Series) -> pd.Series:
         return pd.Series([style_marks(parse(h)) for h in html])
 
-    found = pages.select("host", F.explode(marks(html_col)).alias("m")).select("host", "m.*")
+    # Copies of a page count once: what only they repeat is no frame.
+    found = pages.select("host", F.explode(marks(html_col)).alias("m")).select("host", "m.*").distinct()
+    many = pages.groupBy("host").agg(F.greatest(F.lit(LEAST_PAGES), F.count(F.lit(1)) * COMMON).alias("many"))
+    texts = found.groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("n")).join(many, "host")
+    common = texts.where(F.col("n") >= F.col("many")).select("host", F.col("node").bitwiseXOR(F.col("content")).alias("node"))
+    variants = {
+        "elements": found.groupBy("host", "node", "elements").agg(F.count(F.lit(1)).alias("n")),
+        "content": texts.where(F.col("n") < F.col("many")),
+    }
     importance = None
-    for part in ("elements", "content"):
-        variants = found.groupBy("host", "node", part).agg(F.count(F.lit(1)).alias("n"))
-        sizes = variants.groupBy("host", "node").agg(
+    for counts in variants.values():
+        sizes = counts.groupBy("host", "node").agg(
             F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats")
         )
         spread = (F.log("pages") - F.col("repeats") / F.col("pages")) / F.log("pages")
-        sizes = sizes.where(F.col("pages") >= LEAST_PAGES).select("host", "node", (spread / 2).alias("importance"))
+        # Too few texts besides the common ones tell nothing, so their node stays.
+        spread = F.when(F.col("pages") >= LEAST_PAGES, spread).otherwise(1.0)
+        sizes = sizes.select("host", "node", "pages", (spread / 2).alias("importance"))
         importance = sizes if importance is None else importance.unionByName(sizes)
-    return (
+    low = (
         importance.groupBy("host", "node")
-        .agg(F.sum("importance").alias("importance"))
-        .where(F.col("importance") < LEAST_IMPORTANCE)
-        .groupBy("host")
-        .agg(F.collect_list("node").alias("frame"))
+        .agg(F.sum("importance").alias("importance"), F.max("pages").alias("pages"))
+        .where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES))
+        .select("host", "node")
     )
+    return low.unionByName(common).groupBy("host").agg(F.collect_set("node").alias("frame"))
 
 
 def extract_text(
