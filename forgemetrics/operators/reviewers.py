@@ -10,7 +10,6 @@ from forgemetrics.operators.activity import PULL_KEY, current_pull_table, review
 
 REPO = ["org", "repo"]
 WORD = r"[\p{L}\p{Nd}]{3,}"
-KEPT = 20  # reviewers remembered for each trait
 DOUBT = 2.0  # reviews that a trait must have before its shares count for half
 
 
@@ -30,7 +29,7 @@ def traits(pulls: DataFrame) -> DataFrame:
 
 
 def reviewer_habits(reviewed: DataFrame) -> DataFrame:
-    """Per trait: its most frequent reviewers and their share of the reviews, lowered where
+    """Per trait: all its reviewers and their share of the reviews, lowered where
     there are few. ``reviewed`` holds pull requests with the ``login`` of each reviewer."""
     key = [*REPO, "kind", "trait"]
     people = reviewed.select(*PULL_KEY, "login").distinct()
@@ -40,8 +39,6 @@ def reviewer_habits(reviewed: DataFrame) -> DataFrame:
     group = Window.partitionBy(*key)
     return (
         counts.withColumn("share", F.col("n") / (F.sum("n").over(group) + DOUBT))
-        .withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "login")))
-        .where(F.col("place") <= KEPT)
         .select(*key, "login", "share")
     )
 

@@ -31,6 +31,17 @@ def test_reviewers_come_from_similar_pull_requests(spark):
     assert got == {30: ["ann", "bob"], 31: ["bob", "ann"], 32: ["bob"], 33: []}
 
 
+def test_every_reviewer_of_a_trait_counts(spark):
+    # Made-up reviews: zed reviews few parser changes, but all those of eve.
+    columns = "org string, repo string, number int, title string, author string, login string"
+    past = [("o", "r", n, "parser", "ann", f"p{n % 30:02}") for n in range(90)] + [("o", "r", 99, "parser", "eve", "zed")]
+    habits = reviewer_habits(spark.createDataFrame(past, columns))
+    pulls = spark.createDataFrame([("o", "r", 100, "parser", "eve")], "org string, repo string, number int, title string, author string")
+    got = suggest_reviewers(pulls, habits, top=99).first()["reviewers"]
+    # One of 91 reviews of the word, the title prefix and the repository, and one of one of the author.
+    assert len(got) == 31 and got[0]["login"] == "zed" and abs(got[0]["score"] - (1 / 3 + 3 / 93)) < 1e-9
+
+
 def test_only_pull_requests_without_requests_get_reviewers(spark, data_root):
     pulls, events = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("pull_requests", "pull_events"))
     got = recommended_reviewers(pulls, events)
