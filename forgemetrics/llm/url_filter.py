@@ -1,7 +1,7 @@
 """Judging page addresses by domain rules and by a weighted vocabulary.
 
 A rule names a domain and the start of a path and decides at once. For all other addresses an
-Aho-Corasick automaton finds every vocabulary term in one pass. A term counts where it stands
+Aho-Corasick automaton finds every vocabulary term of the whole address in one pass. A term counts where it stands
 alone between signs. One strict term blocks an address; soft terms block it together, once the
 weights of the distinct ones add up.
 """
@@ -94,8 +94,8 @@ def judge_urls(
     """Add ``out_col``: ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``terms``,
     the vocabulary terms found where no rule decides.
 
-    Null, empty and malformed addresses have an empty host and path and are allowed; repeated
-    rows are judged alike; a column already named ``out_col`` is replaced.
+    Addresses without ``://`` have an empty host and path and are judged by their terms; null and
+    empty ones are allowed; repeated rows are judged alike; a column already named ``out_col`` is replaced.
     """
     strict, soft = tuple(strict), dict(soft)
     if not strict and not soft:
@@ -113,7 +113,7 @@ def judge_urls(
     parts = pages.withColumn(out_col, F.struct(host_of(url).alias("host"), path_of(url).alias("path")))
     host, path = F.col(out_col)["host"], F.col(out_col)["path"]
     ruled = parts.withColumn("_rule", matching_rule(host, path, rules))
-    address = F.when(F.col("_rule").isNull(), F.concat(host, F.translate(path, CAPITALS, SMALL)))
+    address = F.when(F.col("_rule").isNull(), F.translate(url, CAPITALS, SMALL))
     by_terms = F.when(F.col("_found.weight") >= enough, "block").otherwise("allow")
     return (
         ruled.withColumn("_found", search(address))
