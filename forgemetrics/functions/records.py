@@ -21,10 +21,6 @@ ISSUE_RECORD_DDL = (
     "labels ARRAY<STRUCT<name: STRING>>"
 )
 
-# From the first brace to the last one, with nothing around them, and keys in double quotes.
-# Spark's own JSON functions are lenient about both.
-_WHOLE_OBJECT = r'(?s)^\s*\{\s*(?:\}|".*\})\s*$'
-
 MALFORMED = "malformed"
 NOT_A_RECORD = "not_a_record"
 
@@ -33,10 +29,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def complete_value(text) -> Column:
+    """The one JSON value that ``text`` consists of, as a variant; null where it is cut off, holds
+    more than one value, or isn't JSON. An object that repeats a key counts as incomplete."""
+    # A parser stops after the first complete value. The text's hash, put behind it in one
+    # array, is found there only if nothing but one value stands before it.
+    text = _col(text)
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def object_fields(value: Column) -> Column:
+    """The fields of a variant as ``map<string, variant>``; null if it isn't an object."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
 def record_keys(record) -> Column:
     """Top-level keys of a JSON object; null when the text is not a complete JSON object."""
-    record = _col(record)
-    return F.when(record.rlike(_WHOLE_OBJECT), F.json_object_keys(record))
+    return F.map_keys(object_fields(complete_value(record)))
 
 
 def has_key(record, key: str) -> Column:

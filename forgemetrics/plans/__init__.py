@@ -59,7 +59,7 @@ REPORTS = {
         "stream_windowed_downloads_watermark",
     ]),
     **_public(graphs, ["reviewer_influence_rank", "contributor_repo_components"]),
-    **_public(schemas, ["infer_report_schema"]),
+    **_public(schemas, ["infer_report_schema", "audit_record_fields"]),
     **_public(scores, ["pull_merge_likelihood", "question_answer_likelihood"]),
 }
 

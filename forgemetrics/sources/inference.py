@@ -1,5 +1,4 @@
-"""Schema inference for raw JSON records without a declared schema, and parsing with a
-declared or inferred schema."""
+"""Schema inference for raw JSON records without a declared schema."""
 
 from __future__ import annotations
 
@@ -34,10 +33,3 @@ def schema_fields(schema: DataType, prefix: str = "") -> list[tuple[str, str, bo
     elif isinstance(schema, ArrayType):
         out.extend(schema_fields(schema.elementType, prefix + "[]"))
     return out
-
-
-def parse_declared(records: DataFrame, column: str, schema: StructType | str, strict: bool = False) -> DataFrame:
-    """Bind JSON text to a declared schema by field name. In strict mode any record that
-    does not fit fails the job; otherwise misfits give null fields."""
-    opts = {"mode": "FAILFAST"} if strict else {"mode": "PERMISSIVE"}
-    return records.withColumn("_parsed", F.from_json(F.col(column), schema, opts))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgemetrics.functions.declared import bind
 from forgemetrics.functions.times import epoch_to_ts
 from forgemetrics.operators.downloads import exclude_totals, report_date
 
@@ -19,7 +20,6 @@ QUESTION_ITEMS = (
 )
 DAILY_ROWS = "ARRAY<STRUCT<category: STRING, date: STRING, downloads: BIGINT>>"
 RECENT_FIGURES = "last_day BIGINT, last_week BIGINT, last_month BIGINT"
-STRICT = {"mode": "FAILFAST"}
 
 
 def _items() -> Column:
@@ -50,7 +50,7 @@ def unreadable_question_responses(responses: DataFrame) -> DataFrame:
 def daily_download_rows(responses: DataFrame) -> DataFrame:
     """The daily figures in all responses ``(package, fetched_at, body)``, repeats included and
     ``Total`` rows left out. A response that does not fit the fields stops the job."""
-    rows = responses.select("package", "fetched_at", F.explode(F.from_json("body", DAILY_ROWS, STRICT)).alias("row"))
+    rows = responses.select("package", "fetched_at", F.explode(bind("body", DAILY_ROWS)).alias("row"))
     rows = report_date(exclude_totals(rows.select("package", "fetched_at", "row.*")))
     return rows.select("date", "downloads", F.col("package").alias("name"), "fetched_at")
 
@@ -58,5 +58,5 @@ def daily_download_rows(responses: DataFrame) -> DataFrame:
 def recent_download_rows(responses: DataFrame) -> DataFrame:
     """The recent figures in all responses ``(package, fetched_at, body)``, labelled with the
     package. A response that does not fit the fields stops the job."""
-    rows = responses.select("package", "fetched_at", F.from_json("body", RECENT_FIGURES, STRICT).alias("row"))
+    rows = responses.select("package", "fetched_at", bind("body", RECENT_FIGURES).alias("row"))
     return rows.select("row.*", F.col("package").alias("name"), "fetched_at")

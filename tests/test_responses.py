@@ -38,5 +38,5 @@ def test_download_rows_are_matched_by_name(spark, scratch_dir):
     )
     assert tuple(spark.table(f"import_test.{imports.RECENT_TABLE}").first()) == (1, None, 3, "p", t)
     broken = spark.createDataFrame([("p", t, '{"error"')], daily.schema)
-    with pytest.raises(Exception, match="MALFORMED"):
+    with pytest.raises(Exception, match="does not fit its schema"):
         R.daily_download_rows(broken).collect()
