@@ -55,5 +55,7 @@ def test_binding_reads_by_name_and_stops_at_misfits(spark):
     for text, field in (('{"title":5}', "title"), ('{"labels":[{"name":1}]}', "labels"), ('{"user":[]}', "user.login"), ('{"ok":1', "whole text")):
         with pytest.raises(Exception, match=f"does not fit its schema in .*{field}"):
             read(full, text)
+    with pytest.raises(Exception, match="schema in number"):
+        spark.range(1).select(bind(F.lit('{"title":"t","number":null}'), SCHEMA, ("number",)).alias("b")).collect()
     value = spark.range(1).select(misfits(complete_value(F.lit('{"number":"1","title":2,"ok":null}')), SCHEMA).alias("m"))
     assert value.first().m == ["number", "title"]
