@@ -69,6 +69,7 @@ def write_snapshot(
     table: str,
     *,
     partition_by: tuple[str, ...] = (),
+    only: list[tuple] | None = None,
     sort_within: tuple[str, ...] = (),
     root: str | None = None,
 ) -> str:
@@ -76,8 +77,8 @@ def write_snapshot(
 
     Stages a snapshot, then shows it. Returns the versioned table name.
     """
-    snapshot = stage_snapshot(df, db, table, partition_by=partition_by, sort_within=sort_within, root=root)
-    show_snapshot(df.sparkSession, snapshot)
+    snapshot = stage_snapshot(df, db, table, partition_by=partition_by, only=only, sort_within=sort_within, root=root)
+    show_snapshots(df.sparkSession, [snapshot])
     return f"{db}.{snapshot.versioned}"
 
 
@@ -87,57 +88,166 @@ def stage_snapshot(
     table: str,
     *,
     partition_by: tuple[str, ...] = (),
+    only: list[tuple] | None = None,
     sort_within: tuple[str, ...] = (),
     root: str | None = None,
 ) -> Snapshot:
-    """Write ``df`` as ``db.table__<version>`` at a fresh path, leaving ``db.table`` as it is."""
+    """Write ``df`` as ``db.table__<version>`` at a fresh path, leaving ``db.table`` as it is.
+
+    ``partition_by`` names text columns. With ``only``, a list of their values, ``df`` replaces
+    these partitions; the new version takes all others from the one shown now, files and all.
+    """
     spark = df.sparkSession
     ensure_database(spark, db)
     version = new_version()
-    versioned = f"{table}__{version}"
+    snapshot = Snapshot(db, table, f"{table}__{version}", tuple(df.columns))
     path = f"{storage_root(spark, root)}/{db}.snapshots/{table}/{version}"
-    out = df
     if partition_by:
-        # Cluster rows by partition value before writing so each task writes few
-        # partition folders; adaptive execution splits a hot partition value over several
-        # tasks and merges small ones (a plain repartition would put one hot repository
-        # in one task).
-        out = out.hint("rebalance", *partition_by)
+        _write_partitions(df, snapshot, partition_by, only, sort_within, path)
+    else:
+        out = df.sortWithinPartitions(*sort_within) if sort_within else df
+        out.write.format("parquet").mode("errorifexists").option("path", path).saveAsTable(f"{_q(db)}.{_q(snapshot.versioned)}")
+    return snapshot
+
+
+def _folder(values: tuple) -> str:
+    return "part=" + hashlib.md5("/".join(v for v in values if v is not None).encode()).hexdigest()
+
+
+def _write_partitions(df, snapshot: Snapshot, keys: tuple[str, ...], only, sort_within, path: str) -> None:
+    """Write one folder for each partition, and a table that finds every partition where it is."""
+    spark = df.sparkSession
+    # Cluster rows by partition before writing so each task writes few folders; adaptive
+    # execution splits a hot partition over several tasks and merges small ones (a plain
+    # repartition would put one hot repository in one task).
+    out = df.withColumn("part", F.md5(F.concat_ws("/", *keys))).hint("rebalance", "part")
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.format("parquet").mode("errorifexists").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{_q(db)}.{_q(versioned)}")
-    return Snapshot(db, table, versioned, tuple(df.columns))
+        out = out.sortWithinPartitions("part", *sort_within)
+    out.write.partitionBy("part").parquet(path)
+    written = spark.read.schema(df.schema).parquet(path).select(*keys).distinct().collect()
+    places = {tuple(values): f"{path}/{_folder(tuple(values))}" for values in written}
+    if only is not None:
+        replaced = {tuple(values) for values in only}
+        others = partitions(spark, snapshot.db, snapshot.table)
+        places |= {values: place for values, place in others.items() if values not in replaced}
+
+    rows = [(*values, place) for values, place in places.items()]
+    schema = ", ".join(f"{_q(k)} string" for k in keys) + ", location string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{path}.partitions")
+    name = f"{_q(snapshot.db)}.{_q(snapshot.versioned)}"
+    columns = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(map(_q, keys))}) "
+        f"LOCATION {_lit(path)} TBLPROPERTIES ('partitions' = {_lit(path + '.partitions')})"
+    )
+    for at in range(0, len(rows), 500):
+        added = []
+        for *values, place in rows[at : at + 500]:
+            spec = ", ".join(f"{_q(k)} = {'NULL' if v is None else _lit(v)}" for k, v in zip(keys, values))
+            added.append(f"PARTITION ({spec}) LOCATION {_lit(place)}")
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+
+
+def partitions(spark: SparkSession, db: str, table: str) -> dict[tuple, str]:
+    """The partitions that ``db.table`` shows now, by their values, and where each one is."""
+    versioned = shown(spark, db, table)
+    listed = versioned and _property(spark, f"{_q(db)}.{_q(versioned)}", "partitions")
+    return {tuple(values): place for *values, place in spark.read.parquet(listed).collect()} if listed else {}
+
+
+# ---------------------------------------------------------------- what readers see
+
+#: A view in each database that says which side of two-sided views readers see.
+SWITCH = "published_side"
+
+
+def _property(spark: SparkSession, name: str, key: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return next((r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if r["key"] == key), None)
+
+
+def _set_switch(spark: SparkSession, db: str, side: str, open_tables: list[str]) -> None:
+    names = _lit("/".join(open_tables))
+    spark.sql(f"CREATE OR REPLACE VIEW {_q(db)}.{SWITCH} TBLPROPERTIES ('open' = {names}) AS SELECT '{side}' AS side")
 
 
-def show_snapshot(spark: SparkSession, snapshot: Snapshot) -> None:
-    """Point the view ``db.table`` at the snapshot, with the columns in its order."""
-    cols = ", ".join(_q(c) for c in snapshot.columns)
+def _side(spark: SparkSession, db: str) -> str:
+    name = f"{_q(db)}.{SWITCH}"
+    return spark.table(name).first()["side"] if spark.catalog.tableExists(name) else "a"
+
+
+def shown(spark: SparkSession, db: str, table: str) -> str | None:
+    """The versioned table that ``db.table`` shows now; None if there is none yet."""
+    return _property(spark, f"{_q(db)}.{_q(table)}", f"side.{_side(spark, db)}") or None
+
+
+def _show(spark: SparkSession, snapshot: Snapshot, sides: dict[str, str | None]) -> None:
+    """Define the view ``db.table``, with the columns of the snapshot, by what each side shows."""
     db = _q(snapshot.db)
-    spark.sql(f"CREATE OR REPLACE VIEW {db}.{_q(snapshot.table)} AS SELECT {cols} FROM {db}.{_q(snapshot.versioned)}")
+    properties = ", ".join(f"'side.{side}' = {_lit(versioned or '')}" for side, versioned in sides.items())
+
+    def select(versioned: str | None) -> str:
+        there = spark.table(f"{db}.{_q(versioned or snapshot.versioned)}").columns
+        listed = ", ".join(_q(c) if c in there else f"NULL AS {_q(c)}" for c in snapshot.columns)
+        return f"SELECT {listed} FROM {db}.{_q(versioned or snapshot.versioned)}" + ("" if versioned else " WHERE false")
+
+    if len(set(sides.values())) == 1:
+        query = select(snapshot.versioned)
+    else:
+        # The switch is a constant to the optimizer, which drops the side that isn't shown.
+        query = " UNION ALL ".join(
+            f"SELECT * FROM ({select(versioned)}) WHERE (SELECT side FROM {db}.{SWITCH}) = '{side}'"
+            for side, versioned in sides.items()
+        )
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{_q(snapshot.table)} TBLPROPERTIES ({properties}) AS {query}")
+
+
+def settle(spark: SparkSession, db: str) -> None:
+    """Finish what a publishing run left open: views with two sides keep the one that is shown."""
+    names = _property(spark, f"{_q(db)}.{SWITCH}", "open")
+    if not names:
+        return
+    for table in names.split("/"):
+        versioned = shown(spark, db, table)
+        if versioned:
+            columns = tuple(spark.table(f"{_q(db)}.{_q(table)}").columns)
+            _show(spark, Snapshot(db, table, versioned, columns), dict.fromkeys("ab", versioned))
+        else:
+            spark.sql(f"DROP VIEW IF EXISTS {_q(db)}.{_q(table)}")
+    _set_switch(spark, db, _side(spark, db), [])
 
 
 @contextmanager
-def all_or_nothing(spark: SparkSession, db: str, tables: list[str]) -> Iterator[None]:
-    """If the body fails, point the views ``tables`` of ``db`` back to what they showed before;
-    views that did not exist then are dropped."""
-    before = {table: _view_query(spark, db, table) for table in tables}
+def showing_together(spark: SparkSession, snapshots: list[Snapshot]) -> Iterator[None]:
+    """Let readers of all ``db.table`` see these snapshots of one database, at one moment.
+
+    The views first get a second side with the new version, which nobody sees. Then the body
+    runs, which may define views over them, and at its end one switch turns all of them. A run
+    that stops before that has changed nothing for readers, one that stops later has published
+    everything, and in both cases the next run tidies up.
+    """
+    db, tables = snapshots[0].db, [s.table for s in snapshots]
+    settle(spark, db)
+    side = _side(spark, db)
+    other = "b" if side == "a" else "a"
+    _set_switch(spark, db, side, tables)
     try:
+        for snapshot in snapshots:
+            _show(spark, snapshot, {side: shown(spark, db, snapshot.table), other: snapshot.versioned})
         yield
-    except BaseException:
-        for table, query in before.items():
-            view = f"{_q(db)}.{_q(table)}"
-            spark.sql(f"DROP VIEW IF EXISTS {view}" if query is None else f"CREATE OR REPLACE VIEW {view} AS {query}")
-        raise
+        _set_switch(spark, db, other, tables)
+    finally:
+        settle(spark, db)
 
 
-def _view_query(spark: SparkSession, db: str, table: str) -> str | None:
-    name = f"{_q(db)}.{_q(table)}"
-    if not spark.catalog.tableExists(name):
-        return None
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").first()["data_type"]
+def show_snapshots(spark: SparkSession, snapshots: list[Snapshot]) -> None:
+    """Let readers see the snapshots, all at one moment."""
+    if len(snapshots) > 1:
+        with showing_together(spark, snapshots):
+            return
+    settle(spark, snapshots[0].db)
+    _show(spark, snapshots[0], dict.fromkeys("ab", snapshots[0].versioned))
 
 
 def org_database(db: str, org: str) -> str:
@@ -181,19 +291,23 @@ def publish_repo_views(
     ``db.table``, empty ones included.
 
     The views read through ``db.table``, so they follow each new snapshot without being
-    repointed. ``published`` are further repositories whose names must stay apart from these
+    repointed; only those that aren't there yet are created. ``published`` are further repositories whose names must stay apart from these
     (:func:`repo_view_names`). Returns the view of each repository in scope.
     """
     names = repo_view_names(db, suffix, [*scope, *published])
     views: dict[tuple[str, str], str] = {}
+    there: dict[tuple[str, str], str | None] = {}
     for org_db in sorted({names[pair][0] for pair in scope}):
         ensure_database(spark, org_db)
+        there |= {(org_db, t.name): t.description for t in spark.catalog.listTables(_q(org_db))}
     for org, repo in sorted(set(scope)):
         org_db, name = names[org, repo]
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {_q(org_db)}.{_q(name)} AS SELECT * FROM {_q(db)}.{_q(table)} "
-            f"WHERE org = {_lit(org)} AND repo = {_lit(repo)}"
-        )
+        shows = f"{db}.{table} of {org}/{repo}"
+        if there.get((org_db, name)) != shows:
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {_q(org_db)}.{_q(name)} COMMENT {_lit(shows)} AS SELECT * FROM {_q(db)}.{_q(table)} "
+                f"WHERE org = {_lit(org)} AND repo = {_lit(repo)}"
+            )
         views[org, repo] = f"{org_db}.{name}"
     return views
 

@@ -20,12 +20,12 @@ from forgemetrics.operators.activity import (
     quarantine,
     scope_of,
 )
-from forgemetrics.operators.common import in_pairs
 from forgemetrics.sources.tables import read_table
 
 PULLS_TABLE = "pulls"
 ISSUES_TABLE = "issues"
 ISSUE_QUARANTINE_TABLE = "issue_quarantine"
+BY_REPOSITORY = ("org", "repo")
 
 
 def _pull_rows(spark, data_dir):
@@ -50,14 +50,9 @@ def repositories_in(rows: DataFrame) -> list[tuple[str, str]]:
     return [(r["org"], r["repo"]) for r in pairs.collect()]
 
 
-def _beside_others(rows: DataFrame, db: str, table: str, scope: list[tuple[str, str]] | None) -> DataFrame:
-    """``rows`` of the repositories in ``scope``, and what ``db.table`` holds of all others, so
-    that refreshing a few repositories leaves the rest as published."""
-    spark = rows.sparkSession
-    if scope is None or not spark.catalog.tableExists(f"`{db}`.`{table}`"):
-        return rows
-    refreshed = F.coalesce(in_pairs("org", "repo", scope), F.lit(False))
-    return rows.unionByName(catalog.scan(spark, db, table).where(~refreshed))
+def published_repositories(spark: SparkSession, database: str, table: str) -> list[tuple[str, str]]:
+    """The ``(org, repo)`` pairs that a published table has rows of."""
+    return [pair for pair in catalog.partitions(spark, database, table) if None not in pair]
 
 
 # ---------------------------------------------------------------- refresh jobs
@@ -76,11 +71,21 @@ def refresh_pull_requests(
     ``scope`` is a list of ``(org, repo)`` pairs; ``None`` means every pair in the input.
     Repositories in scope without pull requests still get an (empty) view.
     """
-    table = current_pull_table(_pull_rows(spark, data_dir), scope)
-    catalog.ensure_database(spark, database)
-    table = _beside_others(table, database, PULLS_TABLE, scope)
-    catalog.write_snapshot(table, database, PULLS_TABLE, partition_by=("org", "repo"), root=root)
-    published = repositories_in(catalog.scan(spark, database, PULLS_TABLE))
+    return publish_pull_requests(_pull_rows(spark, data_dir), scope, database, root)
+
+
+def publish_pull_requests(
+    rows: DataFrame,
+    scope: list[tuple[str, str]] | None = None,
+    database: str = DEFAULT_DATABASE,
+    root: str | None = None,
+) -> DataFrame:
+    """Publish pull requests from listing ``rows``. Repositories outside ``scope`` keep the files
+    and views that they have."""
+    spark = rows.sparkSession
+    table = current_pull_table(rows, scope)
+    catalog.write_snapshot(table, database, PULLS_TABLE, partition_by=BY_REPOSITORY, only=scope, root=root)
+    published = published_repositories(spark, database, PULLS_TABLE)
     pairs = published if scope is None else scope
     catalog.publish_repo_views(spark, database, PULLS_TABLE, PULLS_SUFFIX, pairs, published)
     return in_scope(catalog.scan(spark, database, PULLS_TABLE), scope)
@@ -96,12 +101,12 @@ def refresh_issues(
     """Publish the current state of every issue in scope (pull requests excluded), with
     invalid feed records quarantined, and return the published table."""
     feed = in_scope(_feed(spark, data_dir), scope)
-    catalog.ensure_database(spark, database)
-    rejects = _beside_others(quarantine(feed), database, ISSUE_QUARANTINE_TABLE, scope)
-    catalog.write_snapshot(rejects, database, ISSUE_QUARANTINE_TABLE, root=root)
-    table = _beside_others(current_issue_table(feed), database, ISSUES_TABLE, scope)
-    catalog.write_snapshot(table, database, ISSUES_TABLE, partition_by=("org", "repo"), root=root)
-    published = repositories_in(catalog.scan(spark, database, ISSUES_TABLE))
+    tables = {ISSUE_QUARANTINE_TABLE: quarantine(feed), ISSUES_TABLE: current_issue_table(feed)}
+    catalog.show_snapshots(spark, [
+        catalog.stage_snapshot(df, database, name, partition_by=BY_REPOSITORY, only=scope, root=root)
+        for name, df in tables.items()
+    ])
+    published = published_repositories(spark, database, ISSUES_TABLE)
     # The feed also lists repositories that have pull requests only: their views are empty.
     pairs = repositories_in(feed) if scope is None else scope
     catalog.publish_repo_views(spark, database, ISSUES_TABLE, ISSUES_SUFFIX, pairs, published)
@@ -140,7 +145,8 @@ def quarantine_issue_records(
 ) -> DataFrame:
     """Write every unreadable issue feed row, with its reason, to the quarantine table
     and return it."""
-    catalog.write_snapshot(quarantine(_feed(spark, data_dir)), database, ISSUE_QUARANTINE_TABLE, root=root)
+    rejects = quarantine(_feed(spark, data_dir))
+    catalog.write_snapshot(rejects, database, ISSUE_QUARANTINE_TABLE, partition_by=BY_REPOSITORY, root=root)
     return catalog.scan(spark, database, ISSUE_QUARANTINE_TABLE)
 
 

@@ -37,3 +37,67 @@ def test_a_failure_leaves_all_tables_as_they_were(spark, data_root, monkeypatch)
     with pytest.raises(RuntimeError, match="no views today"):
         publishing.refresh_all_tables(spark, f"{data_root}/sf0.001", database="new")
     assert not spark.catalog.tableExists("new.pulls")
+
+
+def _rows(spark, db, table):
+    return sorted(tuple(r) for r in catalog.scan(spark, db, table).collect())
+
+
+def test_refreshing_some_partitions_leaves_the_others_files_and_views(spark, scratch_dir):
+    write = lambda rows, only=None: catalog.write_snapshot(
+        spark.createDataFrame(rows, "org string, repo string, n int"), "few", "t", partition_by=("org", "repo"), only=only, root=scratch_dir
+    )
+    write([("o", "a-b", 1), ("o", "a'b/%", 2), ("p", "a-b", 3), ("o", "gone", 4), ("o", None, 5)])
+    files = lambda: set(spark.table("few.t").inputFiles())
+    views = catalog.publish_repo_views(spark, "few", "t", "_t", [("o", "a-b"), ("p", "a-b")])
+    before = files()
+    write([("o", "a-b", 10), ("o", "new", 11)], only=[("o", "a-b"), ("o", "new"), ("o", "gone")])
+    rows = sorted(((r.org, r.repo, r.n) for r in spark.table("few.t").collect()), key=str)
+    assert rows == sorted([("o", "a-b", 10), ("o", "a'b/%", 2), ("p", "a-b", 3), ("o", "new", 11), ("o", None, 5)], key=str)
+    assert len(before) == 5 and len(files() - before) == 2 and len(files() & before) == 3
+    assert spark.table(views["o", "a-b"]).first().n == 10 and spark.table("few.t").columns == ["org", "repo", "n"]
+    made = []
+    original = spark.sql
+    spark.sql = lambda text, *args, **more: made.append(text) or original(text, *args, **more)
+    try:
+        catalog.publish_repo_views(spark, "few", "t", "_t", [("o", "a-b"), ("o", "new")])
+    finally:
+        del spark.sql
+    assert [text.split("COMMENT")[0].strip() for text in made if "VIEW" in text] == ["CREATE OR REPLACE VIEW `few__o`.`new_t`"]
+    write([], only=[("o", "new")])
+    assert spark.table("few.t").where("repo = 'new'").count() == 0 and spark.table("few.t").count() == 4
+
+
+@pytest.mark.parametrize("stop_after", range(1, 9))
+def test_a_killed_run_never_mixes_old_and_new_tables(spark, scratch_dir, stop_after):
+    """Stops after each statement in turn, without any tidying up, as a killed process would."""
+    db = f"killed_{stop_after}"
+
+    def stage(value, tables=("x", "y")):
+        df = spark.createDataFrame([(value,)], "n int")
+        return [catalog.stage_snapshot(df, db, table, root=scratch_dir) for table in tables]
+
+    catalog.show_snapshots(spark, stage(1))
+    catalog.show_snapshots(spark, stage(0, ["apart"]))
+    staged, original, left = stage(2), spark.sql, [stop_after]
+
+    def dying(text, *args, **more):
+        if "VIEW" in text:
+            left[0] -= 1
+            if left[0] < 0:
+                raise KeyboardInterrupt
+        return original(text, *args, **more)
+
+    spark.sql = dying
+    try:
+        catalog.show_snapshots(spark, staged)
+    except KeyboardInterrupt:
+        pass
+    finally:
+        del spark.sql
+    seen = _rows(spark, db, "x"), _rows(spark, db, "y")
+    assert seen in (([(1,)], [(1,)]), ([(2,)], [(2,)])) and _rows(spark, db, "apart") == [(0,)]
+    catalog.show_snapshots(spark, stage(3, ["apart"]))
+    assert (_rows(spark, db, "x"), _rows(spark, db, "y")) == seen and _rows(spark, db, "apart") == [(3,)]
+    catalog.show_snapshots(spark, stage(4))
+    assert _rows(spark, db, "x") == _rows(spark, db, "y") == [(4,)]
