@@ -12,12 +12,14 @@ returns on many pages of a host is measured apart from the other texts at its pa
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from forgemetrics.llm.shared import read_table, staged
 from forgemetrics.llm.url_filter import host_of
@@ -57,8 +59,9 @@ OTHERS_NAMES = frozenset(
     "ad ads advert advertisement adverts comment comments disqus promo related replies sponsor sponsored".split()
 )
 
+#: A comment, a declaration, a tag or text. A tag whose quotes don't close ends at the next ``>``.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:(?:[^>"']|"[^"]*"|'[^']*')*+>)|[^>]*>)|[^<]+|<""", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PART = re.compile("[a-z]+")
@@ -68,6 +71,12 @@ NAME_PART = re.compile("[a-z]+")
 #: of it elsewhere; and never within NEVER.
 MAIN, FRAME, OTHERS, NEVER = -1, 1, 2, 3
 
+#: Words from which a block outside the declared main content counts as running text, and how
+#: many times longer than that content all such text must be to stay, too.
+RUNNING, LONGER = 25, 2
+#: Share of a page's main text whose longest blocks tell whether two pages hold the same article.
+SAME = 0.8
+
 
 @dataclass
 class Node:
@@ -75,10 +84,11 @@ class Node:
     FRAME, OTHERS or NEVER for what goes, 0 where markup says nothing."""
 
     name: str
-    path: str
+    path: int
     parent: int
     declared: int
     elements: list[str] = field(default_factory=list)
+    items: list[int | tuple[int]] = field(default_factory=list)  # nodes, and hashes of texts in tuples
 
 
 @dataclass
@@ -87,6 +97,10 @@ class Page:
     blocks: list[tuple[int, str]]  # node and text, in page order
 
 
+def _signed(data: str) -> int:
+    return xxh64_intdigest(data) - (1 << 63)
+
+
 def _declared(name: str, names: list[str]) -> int:
     if name in NOISE:
         return NEVER
@@ -104,18 +118,30 @@ def _declared(name: str, names: list[str]) -> int:
 
 def parse(html: str | None) -> Page:
     """The removable elements of a page and its blocks of text, white space made single."""
-    page = Page([Node("", "", -1, 0)], [])
+    page = Page([Node("", 0, -1, 0)], [])
     nodes = page.nodes
     text: list[str] = []
     at, now, end = 0, 0, len(html or "")
+    last_tag_end = html.rfind(">") if html else -1
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         words = unescape("".join(text)).split()
         if words:
-            page.blocks.append((now, " ".join(words)))
+            block = " ".join(words)
+            page.blocks.append((now, block))
+            nodes[now].items.append((_signed(block),))
         text.clear()
 
+    def leave(node: int) -> None:
+        nonlocal now
+        while now != nodes[node].parent:
+            opened[nodes[now].name] -= 1
+            now = nodes[now].parent
+
     while at < end:
+        if at > last_tag_end and html[at] == "<" and html[at + 1 : at + 2].strip(" \t\r\n<&0123456789"):
+            break  # a tag that was cut off
         token = TOKEN.match(html, at)
         at = token.end()
         closing, name, attributes = token.groups()
@@ -127,13 +153,13 @@ def parse(html: str | None) -> Page:
         if closing:
             if name in BLOCKS:
                 close_block()
-            opened = now
-            while opened and nodes[opened].name != name:
-                opened = nodes[opened].parent
             # An end tag without its start closes nothing; inline ones don't close blocks.
-            if opened and (name in BLOCKS or opened == now):
+            if nodes[now].name == name or (name in BLOCKS and opened[name]):
                 close_block()
-                now = nodes[opened].parent
+                found = now
+                while nodes[found].name != name:
+                    found = nodes[found].parent
+                leave(found)
             continue
         if name in RAW:
             stop = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
@@ -143,7 +169,7 @@ def parse(html: str | None) -> Page:
             close_block()
             # A paragraph ends where another block starts, a list item at the next item.
             if nodes[now].name == "p" or (nodes[now].name == name and name in ITEMS):
-                now = nodes[now].parent
+                leave(now)
             nodes[now].elements.append(name)
         elif name == "br" or name in ("td", "th"):
             text.append(" ")
@@ -151,39 +177,76 @@ def parse(html: str | None) -> Page:
             continue
         values = ["".join(found[1:]) for found in ATTRIBUTE.findall(attributes)]
         names = " ".join(values).lower().split()
-        heading = len(name) == 2 and name[0] == "h"
+        heading = len(name) == 2 and name[0] == "h" and name != "hr"
         declared = 0 if heading else _declared(name, names)
+        if name == "header" and (opened["article"] or opened["main"]):
+            declared = FRAME
+        elif heading and opened["header"]:
+            declared = MAIN if opened["article"] or opened["main"] else 0
         if name in CONTAINERS or declared:
             close_block()
             label = ".".join([name, *sorted(set(NAME_PART.findall(" ".join(names))))])
-            nodes.append(Node(name, f"{nodes[now].path}/{label}", now, declared))
+            nodes.append(Node(name, _signed(f"{nodes[now].path:x}/{label}"), now, declared))
+            nodes[now].items.append(len(nodes) - 1)
             now = len(nodes) - 1
+            opened[name] += 1
     close_block()
+    _spare_wrappers(page)
     return page
 
 
-def _signed(data: str) -> int:
-    from xxhash import xxh64_intdigest
-
-    return xxh64_intdigest(data) - (1 << 63)
+def _spare_wrappers(page: Page) -> None:
+    """Forms that hold the page itself, as some servers wrap it, are no forms to remove."""
+    nodes = page.nodes
+    if not any(node.name == "form" for node in nodes):
+        return
+    sizes, holds = [0] * len(nodes), [node.declared == MAIN for node in nodes]
+    for node, text in page.blocks:
+        sizes[node] += len(text)
+    for at in range(len(nodes) - 1, 0, -1):
+        sizes[nodes[at].parent] += sizes[at]
+        holds[nodes[at].parent] |= holds[at]
+    for node, size, main in zip(nodes, sizes, holds):
+        if node.name == "form" and (main or (not holds[0] and 2 * size > sizes[0])):
+            node.declared = 0
 
 
 def _contents(page: Page) -> list[int]:
-    """For each node, a hash of the text in it; the first is that of the whole page."""
-    content: list[list[str]] = [[] for _ in page.nodes]
-    for node, text in page.blocks:
-        mark = f"{_signed(text):x}"
-        while node >= 0:
-            content[node].append(mark)
-            node = page.nodes[node].parent
-    return [_signed(" ".join(texts)) for texts in content]
+    """For each node, a hash of the text in it; the first is that of the whole page. Elements
+    around a single text don't count."""
+    contents: list[int | None] = [None] * len(page.nodes)
+    for at in range(len(page.nodes) - 1, -1, -1):
+        held = [item[0] if isinstance(item, tuple) else contents[item] for item in page.nodes[at].items]
+        held = [content for content in held if content is not None]
+        if held:
+            contents[at] = held[0] if len(held) == 1 else _signed(" ".join(f"{content:x}" for content in held))
+    return [content if content is not None else _signed("") for content in contents]
+
+
+def _identity(page: Page, whole: int) -> int:
+    """A hash that pages with the same article share, whatever stands around it: that of its
+    longest blocks. Pages that declare no main content are told apart by their whole text."""
+    main = [False]
+    for node in page.nodes[1:]:
+        main.append(node.declared == MAIN or (node.declared == 0 and main[node.parent]))
+    texts = sorted({text for node, text in page.blocks if main[node]}, key=lambda text: (-len(text), text))
+    if not texts:
+        return whole
+    needed, longest = SAME * sum(map(len, texts)), []
+    for text in texts:
+        longest.append(text)
+        needed -= len(text)
+        if needed <= 0:
+            break
+    return _signed("\n".join(longest))
 
 
 def style_marks(page: Page) -> list[dict]:
     """For each style node of a page, hashes of its presentation, its content and the page's."""
     whole, *contents = _contents(page)
+    same = _identity(page, whole)
     return [
-        {"node": _signed(n.path), "elements": _signed(" ".join(n.elements)), "content": content, "page": whole}
+        {"node": n.path, "elements": _signed(" ".join(n.elements)), "content": content, "page": same}
         for n, content in zip(page.nodes[1:], contents)
     ]
 
@@ -206,15 +269,19 @@ def _branches(page: Page, low: list[bool], spares: int) -> tuple[list[bool], lis
 def main_text(page: Page, frame: set[int]) -> str:
     """The blocks that matter, one a line. ``frame`` has the hashes of the site's nodes and texts
     of low importance; only an element declared as main content outweighs it. If a page declares
-    such content, that is all, unless it stands only among comments and the like."""
+    such content, that is all, unless it stands only among comments and the like, or is a teaser
+    beside much more running text."""
     low = [False] * len(page.nodes)
     if frame:
         for at, (node, content) in enumerate(zip(page.nodes, _contents(page))):
-            path = _signed(node.path)
-            low[at] = path in frame or path ^ content in frame
+            low[at] = node.path in frame or node.path ^ content in frame
     removed, main = _branches(page, low, FRAME)
     some = any(main)
-    if not some:
+    if some:
+        kept = [(main[node], text) for node, text in page.blocks if not removed[node]]
+        beside = sum(len(text) for inside, text in kept if not inside and text.count(" ") >= RUNNING - 1)
+        some = beside <= LONGER * sum(len(text) for inside, text in kept if inside)
+    else:
         removed, _ = _branches(page, low, OTHERS)
     return "\n".join(text for node, text in page.blocks if not removed[node] and (main[node] or not some))
 
@@ -268,16 +335,17 @@ def extract_text(
     null or malformed addresses count as one site; repeated rows each keep their text; a
     column already named ``out_col`` is replaced.
     """
-    hosted = pages.withColumn("_host", host_of(F.col(url_col).cast("string")))
-    html = F.col(html_col).cast("string")
-    frames = staged(site_frames(hosted.select(F.col("_host").alias("host"), html.alias("html"))), "site-frames")
+    host, html = host_of(F.col(url_col).cast("string")), F.col(html_col).cast("string")
+    frames = staged(site_frames(pages.select(host.alias("host"), html.alias("html"))), "site-frames")
 
     @F.pandas_udf("string")
     def text(html: pd.Series, frame: pd.Series) -> pd.Series:
         return pd.Series([main_text(parse(h), set(f) if f is not None else set()) for h, f in zip(html, frame)])
 
-    joined = hosted.join(frames, hosted["_host"] == frames["host"], "left")
-    return joined.select(*[hosted[c] for c in pages.columns if c != out_col], text(html, frames["frame"]).alias(out_col))
+    joined = pages.alias("page").join(frames.alias("site"), host_of(F.col(f"page.`{url_col}`").cast("string")) == F.col("site.host"), "left")
+    kept = [F.col(f"page.`{c}`") for c in pages.columns if c != out_col]
+    found = text(F.col(f"page.`{html_col}`").cast("string"), F.col("site.frame"))
+    return joined.select(*kept, found.alias(out_col))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
