@@ -299,7 +299,9 @@ def publish_repo_views(
     there: dict[tuple[str, str], str | None] = {}
     for org_db in sorted({names[pair][0] for pair in scope}):
         ensure_database(spark, org_db)
-        there |= {(org_db, t.name): t.description for t in spark.catalog.listTables(_q(org_db))}
+        known = spark.sql(f"SHOW TABLE EXTENDED IN {_q(org_db)} LIKE '*'")
+        comment = F.regexp_extract("information", r"(?m)^Comment: (.*)$", 1)
+        there |= {(org_db, r["tableName"]): r["comment"] for r in known.select("tableName", comment.alias("comment")).collect()}
     for org, repo in sorted(set(scope)):
         org_db, name = names[org, repo]
         shows = f"{db}.{table} of {org}/{repo}"
