@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from forgemetrics import catalog
 from forgemetrics.config import DEFAULT_DATABASE
 from forgemetrics.sources import responses as R
+from forgemetrics.sources.inference import parse_inferred
 
 QUESTION_QUARANTINE_TABLE = "question_response_quarantine"
 DAILY_TABLE = "imported_daily_downloads"
 RECENT_TABLE = "imported_recent_downloads"
+UNDECLARED_TABLE = "undeclared_reports"
 
 
 def import_question_responses(
@@ -30,3 +32,10 @@ def import_download_responses(
     catalog.write_snapshot(R.daily_download_rows(daily), database, DAILY_TABLE, root=root)
     catalog.write_snapshot(R.recent_download_rows(recent), database, RECENT_TABLE, root=root)
     return catalog.scan(daily.sparkSession, database, DAILY_TABLE)
+
+
+def load_undeclared_reports(reports: DataFrame, database: str = DEFAULT_DATABASE, root: str | None = None) -> DataFrame:
+    """Publish service reports ``(name, body)`` as one typed table with a column for every field
+    that any of them has, so that fields the service adds appear by themselves."""
+    catalog.write_snapshot(parse_inferred(reports.select("name", "body"), "body"), database, UNDECLARED_TABLE, root=root)
+    return catalog.scan(reports.sparkSession, database, UNDECLARED_TABLE)

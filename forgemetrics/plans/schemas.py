@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from forgemetrics import catalog
 from forgemetrics.functions.declared import ABSENT, MISFIT, NULL, declared, field_state, leaves
 from forgemetrics.functions.records import ISSUE_RECORD_DDL, complete_value, object_fields
 from forgemetrics.functions.times import month_start, utc_date
@@ -17,11 +16,10 @@ from forgemetrics.sources.tables import read_table
 AUDITED = ("number", "id", "state", "html_url", "title", "created_at", "updated_at", "user", "reactions")
 
 
-def infer_report_schema(spark: SparkSession, data_dir: str, scratch: str | None = None) -> DataFrame:
+def infer_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged schema of all raw issue feed records, one row per field path with its
     widened type, for reading the feed without a declared schema."""
-    scratch = scratch or f"{catalog.state_root(spark)}/infer_report_schema/{catalog.new_version()}"
-    schema = infer_schema(spark, read_table(spark, data_dir, "issue_feed"), "record", scratch)
+    schema = infer_schema(read_table(spark, data_dir, "issue_feed"), "record")
     return spark.createDataFrame(schema_fields(schema), "field string, data_type string, nullable boolean")
 
 

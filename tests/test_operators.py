@@ -76,9 +76,9 @@ def test_reviewer_logins(spark):
     assert [r[0] or [] for r in df.collect()] == [["a", "c"], [], [], [], [], []]
 
 
-def test_schema_spans_line_breaks(spark, scratch_dir):
+def test_schema_spans_line_breaks(spark):
     df = spark.createDataFrame([('{"a": 1,\r\n "b": "x"}',), ('{"a": 1.5}',)], "t string")
-    schema = infer_schema(spark, df, "t", f"{scratch_dir}/texts")
+    schema = infer_schema(df, "t")
     assert {f.name: f.dataType.simpleString() for f in schema} == {"a": "double", "b": "string"}
 
 
