@@ -250,6 +250,56 @@ def show_snapshots(spark: SparkSession, snapshots: list[Snapshot]) -> None:
     _show(spark, snapshots[0], dict.fromkeys("ab", snapshots[0].versioned))
 
 
+# ---------------------------------------------------------------- kept versions
+
+
+class KeptVersions:
+    """Versions of one table that can be read side by side, the newest ``keep`` of them.
+
+    Each is a table of its own. Publishing one first writes it and only then removes what is no
+    longer kept, so a stop loses no kept version. Only versions that this object published are
+    ever removed; those of earlier runs are left to whoever made them. A version in use
+    (:meth:`reading`) stays until a later publish finds it free.
+    """
+
+    def __init__(self, spark: SparkSession, db: str, table: str, keep: int):
+        self.spark, self.db, self.table, self.keep = spark, db, table, keep
+        self.published: dict[str, str] = {}  # versioned tables by label, oldest first
+        ensure_database(spark, db)
+
+    def _name(self, versioned: str) -> str:
+        return f"{_q(self.db)}.{_q(versioned)}"
+
+    def publish(self, df: DataFrame, label: str) -> None:
+        versioned = f"{self.table}__{new_version()}".lower()
+        df.write.format("parquet").saveAsTable(self._name(versioned))
+        self.published[label] = versioned
+        for old in list(self.published)[: -self.keep]:
+            if not self._readers(self.published[old]):
+                self.spark.sql(f"DROP TABLE {self._name(self.published[old])}")
+                del self.published[old]
+
+    def _readers(self, versioned: str) -> list[str]:
+        return [r["viewName"] for r in self.spark.sql(f"SHOW VIEWS IN {_q(self.db)} LIKE '{versioned}__read_*'").collect()]
+
+    def read(self, label: str) -> DataFrame:
+        return self.spark.table(self._name(self.published[label]))
+
+    @contextmanager
+    def reading(self, label: str) -> Iterator[DataFrame]:
+        """Read a version and keep it in place meanwhile. The mark is a view, so it holds in all
+        sessions that share the catalog."""
+        mark = self._name(f"{self.published[label]}__read_{uuid.uuid4().hex[:10]}")
+        self.spark.sql(f"CREATE VIEW {mark} AS SELECT * FROM {self._name(self.published[label])}")
+        try:
+            yield self.spark.table(mark)
+        finally:
+            self.spark.sql(f"DROP VIEW {mark}")
+
+
+# ---------------------------------------------------------------- views of repositories
+
+
 def org_database(db: str, org: str) -> str:
     """The namespace holding one organisation's per-repository views."""
     return f"{db}__{_base_text(org)}"

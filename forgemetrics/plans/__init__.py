@@ -33,7 +33,7 @@ REPORTS = {
         "likely_duplicate_issues", "recommend_reviewers",
     ]),
     **_public(repositories, [
-        "refresh_repositories", "repos_missing_collaborators", "repo_star_growth", "language_license_summary",
+        "refresh_repositories", "keep_published_versions", "repos_missing_collaborators", "repo_star_growth", "language_license_summary",
         "org_repository_summary", "repository_history", "repo_health_scorecard", "collaborator_repo_counts",
         "collaborator_overlap_pairs",
     ]),

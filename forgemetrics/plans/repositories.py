@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,40 @@ def refresh_repositories(
     return catalog.scan(spark, database, REPOS_TABLE)
 
 
+def keep_published_versions(
+    spark: SparkSession, data_dir: str, keep: int = 3, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Publish the repositories after every listing, keep the newest ``keep`` versions for
+    comparison, and return these with the time of their listing.
+
+    An owner that a listing leaves out keeps the rows of the version before.
+    """
+    rows = _listings(spark, data_dir).select(
+        "fetched_at", "id", F.col("owner.login").alias("owner"), "full_name", "description", "language",
+        F.col("license.name").alias("license"), "stargazers_count", "forks_count",
+    )
+    versions = catalog.KeptVersions(spark, database, f"{REPOS_TABLE}_versions", keep)
+    before = None
+    # One publish for each listing of the organisations, not for each repository.
+    for (time,) in sorted(rows.select("fetched_at").where("fetched_at IS NOT NULL").distinct().collect()):
+        listed = rows.where(F.col("fetched_at") == F.lit(time)).drop("fetched_at").distinct()
+        label = time.isoformat()
+        if before is None:
+            versions.publish(listed, label)
+        else:
+            with versions.reading(before) as known:
+                absent = known.join(listed.select("owner").distinct().alias("new"), known["owner"].eqNullSafe(F.col("new.owner")), "left_anti")
+                versions.publish(listed.unionByName(absent), label)
+        before = label
+    kept = None
+    for label in list(versions.published)[-keep:]:
+        version = versions.read(label).select(F.lit(dt.datetime.fromisoformat(label)).alias("version"), "*")
+        kept = version if kept is None else kept.unionByName(version)
+    if kept is None:
+        return rows.withColumnRenamed("fetched_at", "version").limit(0)
+    return kept
+
+
 def repos_missing_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories of the latest listings for which no collaborator was found."""
     listing = R.latest_listing(_listings(spark, data_dir), "name", "full_name", "stargazers_count")

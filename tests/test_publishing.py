@@ -101,3 +101,21 @@ def test_a_killed_run_never_mixes_old_and_new_tables(spark, scratch_dir, stop_af
     assert (_rows(spark, db, "x"), _rows(spark, db, "y")) == seen and _rows(spark, db, "apart") == [(3,)]
     catalog.show_snapshots(spark, stage(4))
     assert _rows(spark, db, "x") == _rows(spark, db, "y") == [(4,)]
+
+
+def test_versions_in_use_stay_and_all_other_old_ones_go(spark):
+    versions = catalog.KeptVersions(spark, "kept", "t", keep=2)
+    stored = lambda: sorted(r["tableName"] for r in spark.sql("SHOW TABLES IN kept").collect() if "__read_" not in r["tableName"])
+    publish = lambda n: versions.publish(spark.createDataFrame([(n,)], "n int"), str(n))
+    publish(1)
+    with versions.reading("1") as first:
+        publish(2)
+        publish(3)
+        assert first.collect()[0].n == 1 and list(versions.published) == ["1", "2", "3"]
+    publish(4)
+    assert list(versions.published) == ["3", "4"] and stored() == sorted(versions.published.values())
+    assert [versions.read(v).first().n for v in versions.published] == [3, 4]
+    again = catalog.KeptVersions(spark, "kept", "t", keep=1)
+    again.publish(spark.range(1), "other run")
+    again.publish(spark.range(2), "next")
+    assert set(versions.published.values()) < set(stored()) and len(stored()) == 3
