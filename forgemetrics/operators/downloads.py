@@ -23,6 +23,10 @@ _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # ---------------------------------------------------------------- log rows
 
 
+#: Logarithm of the buckets of a sketch of distinct rows.
+SKETCH_SIZE = 17
+
+
 def counted_events(events: DataFrame) -> DataFrame:
     """Distinct log rows with a download time. The null-time filter runs before the
     de-duplication so the shuffle only carries rows that count."""
@@ -285,13 +289,22 @@ def version_adoption(events: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("downloads") / F.sum("downloads").over(w))
 
 
-def top_versions(events: DataFrame, min_share: float = 0.045) -> DataFrame:
-    """Per package, the versions holding at least ``min_share`` of its counted downloads.
+def version_sketches(events: DataFrame) -> DataFrame:
+    """``(name, version, rows)``: a sketch of the distinct log rows of each version.
+
+    Replayed rows have the same hash and count once, also between sketches that are merged
+    later, so the log itself is never shuffled.
+    """
+    row = F.xxhash64(*events.columns)
+    counted = events.where(F.col("ts").isNotNull()).groupBy(F.col("project").alias("name"), "version")
+    return counted.agg(F.hll_sketch_agg(row, F.lit(SKETCH_SIZE)).alias("rows"))
+
 
-    Versions per package are few, so the per-(package, version) counts are exact and cheap
-    (partial aggregation collapses the log to one row per version per task)."""
-    counts = counted_events(events).groupBy(F.col("project").alias("name"), "version").agg(
-        F.count(F.lit(1)).alias("approx_downloads")
+def top_versions(sketches: DataFrame, min_share: float = 0.045) -> DataFrame:
+    """Per package, the versions holding at least ``min_share`` of its counted downloads, from
+    sketches of any parts of the log. Counts are right to about 0.3 % (one standard deviation)."""
+    counts = sketches.groupBy("name", "version").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("rows")).alias("approx_downloads")
     )
     w = Window.partitionBy("name")
     return (

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgemetrics import catalog
 from forgemetrics.config import DEFAULT_DATABASE, OVERALL_DOWNLOADS_TABLE, RECENT_DOWNLOADS_TABLE
 from forgemetrics.operators import downloads as D
+from forgemetrics.progress import ProgressLog
 from forgemetrics.sources.tables import read_table
 
 
@@ -124,9 +126,24 @@ def download_trend_forecast(spark: SparkSession, data_dir: str, end=D.DEFAULT_AS
     return D.trend_forecast(_daily(spark, data_dir), end)
 
 
-def approx_top_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per package, the versions with a large share of downloads."""
-    return D.top_versions(_events(spark, data_dir))
+def approx_top_versions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per package, the versions with a large share of downloads.
+
+    Sketches of the log are kept in ``state_dir``. With one that was used before, only rows that
+    arrived since are read, and their sketches are merged with the others.
+    """
+    log = ProgressLog(spark, state_dir or f"{catalog.state_root(spark)}/approx_top_versions/{catalog.new_version()}")
+    events, last, stored = _events(spark, data_dir), log.last(), log.versions()
+    arrived = F.unix_micros("ingested_at")
+    if last:
+        events = events.where(arrived > int(last.high_water))
+    newest = events.agg(F.max(arrived)).first()[0]
+    if newest is not None:
+        path = log.new_version_path()
+        D.version_sketches(events.where(arrived <= newest)).write.parquet(path)
+        log.record(len(stored), str(newest), path)
+        stored.append(path)
+    return D.top_versions(spark.read.parquet(*stored) if stored else D.version_sketches(events))
 
 
 def sampled_daily_downloads_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
