@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgemetrics.llm.shared import read_table, staged
+from forgemetrics.llm.shared import read_table, staged, unused_name
+from forgemetrics.llm.spans import replace_spans
 
 WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 #: Maps every UTF-8 byte to itself, A-Z to lower case and other ASCII signs to a space.
@@ -228,22 +229,12 @@ def remove_leaks(
 ) -> DataFrame:
     """``docs`` without benchmark items: found runs are cut out of the texts, and rows more
     than ``most`` of whose words lie in such runs are dropped. Other rows and columns stay."""
-    found = "_leaks"
-    text = F.col(text_col)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    cut = F.aggregate(
-        F.col(found)["spans"],
-        start,
-        lambda done, span: F.struct(
-            span["end"].alias("at"),
-            F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"])).alias("text"),
-        ),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
+    found = unused_name(docs, "leaks")
+    cut = replace_spans(F.col(text_col), F.col(found)["spans"], "")
     hit = F.col(found)["n_hit"]
     searched = find_leaks(docs, items, text_col, out_col=found, window=window, **columns)
     kept = searched.where(hit <= most * F.col(found)["n_words"])
-    return kept.withColumn(text_col, F.when(hit > 0, cut).otherwise(text)).drop(found)
+    return kept.withColumn(text_col, F.when(hit > 0, cut).otherwise(F.col(text_col))).drop(found)
 
 
 def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgemetrics.llm.shared import read_table
+from forgemetrics.llm.shared import read_table, unused_name
 
 SAMPLE = 4_000  # labelled documents the model is fitted on, at most
 THRESHOLD = 0.3  # scores from which a document counts as good
@@ -249,8 +249,8 @@ def score(docs: DataFrame, model: LineModel, text_col: str = "text", out_col: st
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the rows that score under ``threshold``; columns are unchanged."""
-    scored = score(docs, learn(docs, labels), out_col="_score")
-    return scored.where(F.col("_score") >= threshold).drop("_score")
+    found = unused_name(docs, "score")
+    return score(docs, learn(docs, labels), out_col=found).where(F.col(found) >= threshold).drop(found)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgemetrics.llm.shared import read_table
+from forgemetrics.llm.shared import read_table, unused_name
+from forgemetrics.llm.spans import let, reaches, replace_spans, running_totals
 
 SPAN = "struct<start: int, rank: int, end: int, kind: string>"
 
@@ -61,34 +62,27 @@ MARK = "[secret]"
 
 def _spans(text: Column, part: Part, rank: int) -> Column:
     """Spans of the leftmost matches that don't overlap, in code points, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(part.pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(part.pattern), F.lit(part.group))
-    matches = F.arrays_zip(
-        F.slice(F.split(text, part.pattern, -1), F.lit(1), F.size(found)).alias("gap"),
-        found.alias("match"),
-        values.alias("value"),
-    )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def step(so_far: Column, match: Column) -> Column:
-        begin = so_far["at"] + F.length(match["gap"])
-        end = begin + F.length(match["match"])
-        span = F.struct(
-            begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(part.kind).alias("kind")
-        )
-        counts = F.length(match["value"]) >= part.least
-        return F.struct(
-            end.alias("at"),
-            F.when(counts, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"),
-        )
-
     none = F.array().cast(f"array<{SPAN}>")
-    return F.when(text.rlike(part.pattern), F.aggregate(matches, start, step, lambda s: s["spans"])).otherwise(none)
+    found = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(part.pattern), F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, F.lit(part.pattern), F.lit(part.group)).alias("value"),
+    )
+    gaps = F.split(text, part.pattern, -1)
+    sizes = F.zip_with(found, gaps, lambda match, gap: F.struct(
+        F.length(match["match"]).alias("size"),
+        F.length(match["value"]).alias("value"),
+        F.coalesce(F.length(gap) + F.length(match["match"]), F.lit(0)).alias("step"),
+    ))
 
+    def placed(matches: Column) -> Column:
+        ends = running_totals(F.transform(matches, lambda m: m["step"]))
+        spans = F.zip_with(matches, ends, lambda match, end: F.struct(
+            F.when(match["value"] >= part.least, end - match["size"]).alias("start"), F.lit(rank).alias("rank"),
+            end.alias("end"), F.lit(part.kind).alias("kind"),
+        ))
+        return F.filter(spans, lambda span: span["start"].isNotNull())
 
-def _near(span: Column, others: Column, scope: int) -> Column:
-    """Whether the interval of ``span``, widened by ``scope``, meets one of ``others``."""
-    return F.exists(others, lambda o: (o["start"] <= span["end"] + scope) & (o["end"] >= span["start"] - scope))
+    return F.when(text.rlike(part.pattern), let(sizes, placed)).otherwise(none)
 
 
 def find_secrets(
@@ -106,16 +100,15 @@ def find_secrets(
     spans = docs.withColumn(
         out_col, F.struct(*[_spans(text, part, rank).alias(part.kind) for rank, part in enumerate(parts)])
     )
-    with_role = {
-        role: F.concat(*[F.col(out_col)[p.kind] for p in parts if p.role == role]) for role in ("identifier", "secret")
-    }
+    with_role = {role: [F.col(out_col)[p.kind] for p in parts if p.role == role] for role in ("identifier", "secret")}
     needs = {"identifier": ["secret"], "secret": ["identifier"], "endpoint": ["identifier", "secret"]}
 
     def linked(part: Part) -> Column:
         def complete(span: Column) -> Column:
             near = F.lit(True)
             for role in needs[part.role]:
-                near = near & _near(span, with_role[role], scope)
+                near = near & F.exists(F.array(*with_role[role]), lambda spans: reaches(
+                    spans, span["start"] - scope, span["end"] + scope))
             return near
 
         return F.filter(F.col(out_col)[part.kind], complete)
@@ -127,21 +120,8 @@ def find_secrets(
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = MARK, scope: int = SCOPE) -> DataFrame:
     """``docs`` with every credential span of the text replaced by ``mark``; spans that
     overlap become one. Texts without spans, null ones included, stay as they are."""
-    found = "_secrets"
-    text = F.col(text_col)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"),
-            F.when(span["start"] < so_far["at"], so_far["text"])
-            .otherwise(F.concat(so_far["text"], gap, F.lit(mark)))
-            .alias("text"),
-        )
-
-    rest = lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text)))
-    clean = F.when(F.size(found) > 0, F.aggregate(F.col(found), start, step, rest)).otherwise(text)
+    found = unused_name(docs, "secrets")
+    clean = F.when(F.size(found) > 0, replace_spans(F.col(text_col), F.col(found), mark)).otherwise(F.col(text_col))
     return find_secrets(docs, text_col, found, scope).withColumn(text_col, clean).drop(found)
 
 

@@ -24,6 +24,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def words_lower(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case, as UTF-8 bytes."""
     return text.encode().lower().split() if text else []

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgemetrics.llm.shared import read_table, staged, words_lower
+from forgemetrics.llm.shared import read_table, staged, unused_name, words_lower
 from forgemetrics.operators.graph import linked_components
 
 SEED = 42
@@ -187,10 +187,14 @@ def keep_one_per_group(
     of_group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fp"))]
     row = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col("text_hash").alias("hash"))
     kept = groups.groupBy(*[c.alias(f"g{i}") for i, c in enumerate(of_group)]).agg(F.min(row).alias("kept"))
-    kept = staged(kept.select("kept.id", "kept.hash").distinct(), "kept-documents")
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-    same = hashed[id_col].eqNullSafe(kept["id"]) & (hashed["_text_hash"] == kept["hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    # The join and the removal of repeated rows go by the same two columns, neither of them null,
+    # so that whole texts are shuffled once.
+    row_id, text_hash = unused_name(docs, "row_id"), unused_name(docs, "text_hash")
+    known = lambda c: F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit(""))
+    kept = kept.select(known(F.col("kept.id")).alias(row_id), F.col("kept.hash").alias(text_hash)).distinct()
+    hashed = docs.withColumn(row_id, known(F.col(id_col))).withColumn(text_hash, F.xxhash64(text_col))
+    found = hashed.join(staged(kept, "kept-documents"), [row_id, text_hash], "left_semi")
+    return found.dropDuplicates([row_id, text_hash]).drop(row_id, text_hash)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
