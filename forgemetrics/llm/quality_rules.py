@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from forgemetrics.llm.shared import read_table, staged
 
-LOSS = 0.005  # share of a stratum's good documents that one rule may reject
-ERROR = 0.05  # chance that any chosen rule rejects more
+LOSS = 0.02  # share of a stratum's good documents that all rules together may reject
+ERROR = 0.05  # chance that they reject more in any stratum
 STEPS = 200  # cutoffs tried for each rule between 0 and 1
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of a document's words
@@ -120,8 +120,8 @@ def _beta_share(a: float, b: float, x: float) -> float:
 def choose_cutoffs(labelled: DataFrame, loss: float = LOSS, error: float = ERROR) -> DataFrame:
     """The cutoff of every rule in every stratum, from rows ``(stratum, good, <rules>)``.
 
-    Of the cutoffs proven to reject at most ``loss`` of the good rows, takes the one that
-    parts bad from good best, the most lenient of equals. A rule without a proven and useful
+    The rules of a stratum share ``loss`` equally. Of the cutoffs proven to reject at most a rule's
+    part of the good rows, takes the one that parts bad from good best, the most lenient of equals. A rule without a proven and useful
     cutoff in a stratum has no row there, and so rejects nothing. Returns ``(stratum, rule,
     cutoff)``. Only counts per stratum, rule and step are brought together.
     """
@@ -144,7 +144,7 @@ def choose_cutoffs(labelled: DataFrame, loss: float = LOSS, error: float = ERROR
 
     @F.pandas_udf("double")
     def chance(lost: pd.Series, n_good: pd.Series) -> pd.Series:
-        return pd.Series([at_most(k, n, loss) for k, n in zip(lost, n_good)], dtype="float64")
+        return pd.Series([at_most(k, n, loss / len(RULES)) for k, n in zip(lost, n_good)], dtype="float64")
 
     so_far = rule.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
     proven = tests.withColumn("unproven", chance("lost", "n_good") > allowed)

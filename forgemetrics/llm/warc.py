@@ -9,6 +9,8 @@ verifies the total length and removes the framing.
 
 from __future__ import annotations
 
+import gzip
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -72,6 +74,15 @@ def records_of(page: dict) -> list[str]:
     return records
 
 
+#: The first line of a chunk: its size, and extensions that mean nothing here.
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;.*)?$")
+
+
+def unpacked(data: bytes) -> bytes:
+    """An archive without compression, which packs each record by itself."""
+    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+
+
 def parse_archive(data: bytes) -> Iterator[dict]:
     """The records of one uncompressed archive, found by their content lengths."""
     at = 0
@@ -89,19 +100,25 @@ def parse_archive(data: bytes) -> Iterator[dict]:
         at += 4
 
 
-def unframed(block: bytes) -> bytes:
-    """The payload of an HTTP response, with chunked transfer framing removed."""
+def unframed(block: bytes) -> bytes | None:
+    """The payload of an HTTP response, with chunked transfer framing removed; None where the
+    framing is broken or was cut off."""
     head, _, body = block.partition(b"\r\n\r\n")
     if b"transfer-encoding: chunked" not in head.lower():
         return body
     chunks, at = [], 0
     while True:
-        line = body.index(b"\r\n", at)
-        size = int(body[at:line].split(b";")[0], 16)
-        if size == 0:
+        line = body.find(b"\r\n", at)
+        size = CHUNK_SIZE.match(body, at, max(line, 0))
+        if size is None:
+            return None
+        at = line + 2 + int(size[1], 16)
+        if at == line + 2:
             return b"".join(chunks)
-        chunks.append(body[line + 2 : line + 2 + size])
-        at = line + 4 + size
+        if body[at : at + 2] != b"\r\n":
+            return None
+        chunks.append(body[line + 2 : at])
+        at += 2
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -144,16 +161,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of all archives under ``path``: ``record_id``, its header
     ``fields``, and the ``payload`` without transfer framing (null for revisits).
 
-    Segments may lie in different archives. A record whose segments are incomplete or don't
-    add up to its total length has a null payload. An empty archive has no records.
+    Archives may have any name and be compressed. Segments may lie in different archives. A record
+    whose segments are incomplete or don't add up to its total length has a null payload, as has
+    one with broken transfer framing. An empty archive has no records.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("content")
 
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for record in parse_archive(content):
+                for record in parse_archive(unpacked(content)):
                     fields, block = record["fields"], record["block"]
                     number = fields.get("WARC-Segment-Number")
                     if number is None:
