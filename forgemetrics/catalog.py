@@ -110,6 +110,16 @@ def stage_snapshot(
     return snapshot
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def _folder(values: tuple) -> str:
     return "part=" + hashlib.md5("/".join(v for v in values if v is not None).encode()).hexdigest()
 
@@ -123,7 +133,10 @@ def _write_partitions(df, snapshot: Snapshot, keys: tuple[str, ...], only, sort_
     out = df.withColumn("part", F.md5(F.concat_ws("/", *keys))).hint("rebalance", "part")
     if sort_within:
         out = out.sortWithinPartitions("part", *sort_within)
-    out.write.partitionBy("part").parquet(path)
+    # Small partitions cost time by their number, not their size, so they aren't merged into
+    # one task for being small.
+    with _setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k"):
+        out.write.partitionBy("part").parquet(path)
     written = spark.read.schema(df.schema).parquet(path).select(*keys).distinct().collect()
     places = {tuple(values): f"{path}/{_folder(tuple(values))}" for values in written}
     if only is not None:
