@@ -37,7 +37,7 @@ def cross_source_weekly_activity(
     qs = tagged(latest_questions(read_table(spark, data_dir, "questions"), "tags", "creation_date"), [tag]).select(
         epoch_to_ts("creation_date").alias("created_at")
     )
-    dl = counted_events(read_table(spark, data_dir, "download_events").where(F.col("project") == package))
+    dl = counted_events(read_table(spark, data_dir, "download_events").where(F.col("project") == package), "ts")
     parts = [
         people.weekly_counts(pulls, "created_at", "pulls_opened"),
         people.weekly_counts(issues, "created_at", "issues_opened"),
