@@ -11,6 +11,7 @@ from forgemetrics.plans import downloads
     downloads.download_breakdown_by_dimension,
     downloads.daily_downloads_with_totals,
     downloads.version_adoption_weekly,
+    downloads.download_anomaly_flags,
 ])
 def test_whole_log_rows_are_not_shuffled(spark, data_root, monkeypatch, report):
     written = []
