@@ -12,6 +12,7 @@ from forgemetrics.plans import downloads
     downloads.daily_downloads_with_totals,
     downloads.version_adoption_weekly,
     downloads.download_anomaly_flags,
+    downloads.refresh_downloads_from_log,
 ])
 def test_whole_log_rows_are_not_shuffled(spark, data_root, monkeypatch, report):
     written = []
