@@ -13,6 +13,7 @@ from forgemetrics.plans import downloads
     downloads.version_adoption_weekly,
     downloads.download_anomaly_flags,
     downloads.refresh_downloads_from_log,
+    downloads.rolling_7day_downloads,
 ])
 def test_whole_log_rows_are_not_shuffled(spark, data_root, monkeypatch, report):
     written = []
