@@ -14,6 +14,7 @@ from forgemetrics.plans import downloads
     downloads.download_anomaly_flags,
     downloads.refresh_downloads_from_log,
     downloads.rolling_7day_downloads,
+    downloads.monthly_download_growth,
 ])
 def test_whole_log_rows_are_not_shuffled(spark, data_root, monkeypatch, report):
     written = []
