@@ -15,6 +15,7 @@ from forgemetrics.plans import downloads
     downloads.refresh_downloads_from_log,
     downloads.rolling_7day_downloads,
     downloads.monthly_download_growth,
+    downloads.weekly_downloads,
 ])
 def test_whole_log_rows_are_not_shuffled(spark, data_root, monkeypatch, report):
     written = []
