@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from forgemetrics.catalog import setting
+
 _PATH = r"/([^/]+)/([^/]+)/([0-9]+)/([0-9]+)\.json$"
 _WS = " \t\r\n"
+OPEN_COST = 64 << 10  # what opening a page file counts for when files are dealt out to tasks
 
 
 def split_json_array(body: str | None) -> list[str] | None:
@@ -69,10 +72,9 @@ def _split(bodies: pd.Series) -> pd.Series:
     return pd.Series([split_json_array(b) for b in bodies])
 
 
-def read_pages(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Read every page file under ``root``. Returns ``(records, rejects)``:
-    records ``(org, repo, fetched_at, page, pos, record)`` and rejected page files
-    ``(path, org, repo, fetched_at, page, reason)``.
+def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page file under ``root``: ``(path, org, repo, fetched_at, page, elements)``, without
+    elements where the body is no JSON array of objects.
 
     Each file is read whole by one task; the split is a per-page helper (pages are bounded
     by the listing's page size).
@@ -83,13 +85,19 @@ def read_pages(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
         .text(root, wholetext=True)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"))
     )
-    pages = files.select(
-        "path", "body",
+    return files.select(
+        "path",
         F.regexp_extract("path", _PATH, 1).alias("org"),
         F.regexp_extract("path", _PATH, 2).alias("repo"),
         F.timestamp_micros(F.regexp_extract("path", _PATH, 3).cast("bigint")).alias("fetched_at"),
         F.regexp_extract("path", _PATH, 4).cast("int").alias("page"),
-    ).withColumn("elements", _split(F.col("body")))
+        _split(F.col("body")).alias("elements"),
+    )
+
+
+def accepted_and_rejected(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From :func:`read_pages` rows, ``(records, rejects)``: records ``(org, repo, fetched_at,
+    page, pos, record)`` and rejected page files ``(path, org, repo, fetched_at, page, reason)``."""
     # An empty page ends its listing; later pages of the same run are ignored.
     ends = pages.where(F.size("elements") == 0).groupBy("org", "repo", "fetched_at").agg(F.min("page").alias("_end"))
     pages = pages.join(ends, ["org", "repo", "fetched_at"], "left").where(
@@ -105,9 +113,12 @@ def read_pages(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def land_pages(spark: SparkSession, root: str, landing: str) -> DataFrame:
-    """Read recorded pages under ``root``; write accepted records to ``<landing>/records``
+    """Read recorded pages under ``root`` into ``<landing>/pages``; write accepted records to ``<landing>/records``
     and rejected page files to ``<landing>/quarantine``; return the landed records."""
-    records, rejects = read_pages(spark, root)
+    # Page files are many and small: each is opened once, and many share a task.
+    with setting(spark, "spark.sql.files.openCostInBytes", str(OPEN_COST)):
+        read_pages(spark, root).write.mode("errorifexists").parquet(f"{landing}/pages")
+    records, rejects = accepted_and_rejected(spark.read.parquet(f"{landing}/pages"))
     records.write.mode("errorifexists").parquet(f"{landing}/records")
     rejects.write.mode("errorifexists").parquet(f"{landing}/quarantine")
     return spark.read.parquet(f"{landing}/records")

@@ -1,12 +1,13 @@
 """Column rules on small hand-built rows, including odd ones."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from forgemetrics.functions.text import json_text, python_minor, relation_base, title_prefix
 from forgemetrics.functions.times import iso_week_start, parse_iso_utc, utc_date
-from forgemetrics.sources.pages import split_json_array
+from forgemetrics.sources.pages import land_pages, split_json_array
 
 
 def test_parse_iso_utc(spark):
@@ -69,3 +70,16 @@ def test_split_json_array_keeps_text():
     assert split_json_array('{"message": "error"}') is None
     assert split_json_array("[1, 2]") is None
     assert split_json_array(None) is None
+
+
+def test_page_files_are_split_once(spark, scratch_dir):
+    bodies = {1: '[{"a": 1}, {"b": 2}]', 2: '{"message": "made-up error"}', 3: "[]", 4: '[{"c": 3}]'}
+    folder = f"{scratch_dir}/pages/o/r/0"
+    os.makedirs(folder)
+    for page, body in bodies.items():
+        with open(f"{folder}/{page}.json", "w") as f:
+            f.write(body)
+    records = land_pages(spark, f"{scratch_dir}/pages", f"{scratch_dir}/landing")
+    assert sorted((r.page, r.pos, r.record) for r in records.collect()) == [(1, 0, '{"a": 1}'), (1, 1, '{"b": 2}')]
+    assert [r.page for r in spark.read.parquet(f"{scratch_dir}/landing/quarantine").collect()] == [2]
+    assert spark.read.parquet(f"{scratch_dir}/landing/pages").count() == 4
