@@ -59,3 +59,8 @@ def test_binding_reads_by_name_and_stops_at_misfits(spark):
         spark.range(1).select(bind(F.lit('{"title":"t","number":null}'), SCHEMA, ("number",)).alias("b")).collect()
     value = spark.range(1).select(misfits(complete_value(F.lit('{"number":"1","title":2,"ok":null}')), SCHEMA).alias("m"))
     assert value.first().m == ["number", "title"]
+
+
+def test_a_text_is_parsed_once_however_many_fields_are_declared(spark):
+    df = spark.createDataFrame([("{}",)], "t string").select(bind("t", SCHEMA, ("number",)).alias("b"))
+    assert df._jdf.queryExecution().analyzed().toString().count("parse_json(") == 1
