@@ -1,5 +1,7 @@
 """Publishing all tables together."""
 
+import threading
+
 import pytest
 
 from forgemetrics import catalog
@@ -119,3 +121,17 @@ def test_versions_in_use_stay_and_all_other_old_ones_go(spark):
     again.publish(spark.range(1), "other run")
     again.publish(spark.range(2), "next")
     assert set(versions.published.values()) < set(stored()) and len(stored()) == 3
+
+
+def test_views_of_many_repositories_are_defined_side_by_side(spark, monkeypatch):
+    catalog.write_snapshot(spark.createDataFrame([("o", "a", 1), ("o", "b", 2)], "org string, repo string, n int"), "side", "t")
+    both, original = threading.Barrier(2, timeout=30), spark.sql
+
+    def meeting(text, *args, **more):
+        if "CREATE OR REPLACE VIEW" in text:
+            both.wait()
+        return original(text, *args, **more)
+
+    monkeypatch.setattr(spark, "sql", meeting)
+    views = catalog.publish_repo_views(spark, "side", "t", "_t", [("o", "a"), ("o", "b")])
+    assert [spark.table(views["o", repo]).first().n for repo in "ab"] == [1, 2]
