@@ -1,9 +1,12 @@
 """Suggested duplicates and reviewers on small hand-built rows."""
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
 from forgemetrics.operators.activity import current_pull_table
-from forgemetrics.operators.duplicates import likely_duplicates
+from forgemetrics.operators.duplicates import _most_similar, likely_duplicates
 from forgemetrics.operators.reviewers import recommended_reviewers, reviewer_habits, suggest_reviewers
 
 
@@ -19,6 +22,23 @@ def test_duplicates_are_the_most_similar_earlier_issues(spark):
     assert got == {2: (1, 1.0), 3: (1, 0.5), 4: (1, 1.0), 13: (12, 0.5)}
 
 
+def test_common_words_alone_bring_few_titles_together(spark):
+    # Made-up titles of a small vocabulary, so that every word is common.
+    pick = random.Random(5)
+    titles = sorted({tuple(sorted(pick.sample("abcdefghijkl", pick.choice((1, 2, 3, 4, 5, 6, 8))))) for _ in range(150)})
+    pick.shuffle(titles)
+    rows = [("o", "r", n, "open", " ".join(words), list(words)) for n, words in enumerate(titles)]
+    first = spark.createDataFrame(rows, "org string, repo string, number int, state string, title string, words array<string>")
+    alike = lambda a, b: len({*a} & {*b}) / len({*a} | {*b})
+    for least in (0.3, 0.5, 0.8):
+        best = {n: max(((alike(a, b), -m) for m, b in enumerate(titles[:n])), default=(0, 0)) for n, a in enumerate(titles)}
+        found = _most_similar(first, least)
+        assert {r.number: (r.similarity, -r.duplicate_of) for r in found.collect()} == {n: b for n, b in best.items() if b[0] >= least}
+    # Titles are dealt out by several words at once, not by one.
+    joins = re.findall(r"Join Inner, .*", found._jdf.queryExecution().optimizedPlan().toString())
+    assert re.search(r"\(key#\d+ = key#\d+\)", joins[0])
+
+
 def test_reviewers_come_from_similar_pull_requests(spark):
     # Made-up pull requests: ann reviews documentation, bob reviews the parser.
     columns = "org string, repo string, number int, title string, author string, login string"
