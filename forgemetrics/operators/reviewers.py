@@ -11,6 +11,7 @@ from forgemetrics.operators.activity import PULL_KEY, current_pull_table, review
 REPO = ["org", "repo"]
 WORD = r"[\p{L}\p{Nd}]{3,}"
 DOUBT = 2.0  # reviews that a trait must have before its shares count for half
+KINDS = 4  # of traits: author, prefix, repository and word
 
 
 def traits(pulls: DataFrame) -> DataFrame:
@@ -43,13 +44,36 @@ def reviewer_habits(reviewed: DataFrame) -> DataFrame:
     )
 
 
+def leading_reviewers(habits: DataFrame, top: int) -> DataFrame:
+    """Per trait, the reviewers that can be among the ``top`` of a pull request because of it.
+
+    In every pull request of a repository, at least ``top`` people other than the author score
+    as much as the ``top + 1``-th largest share of the repository's reviews. Whoever scores as
+    much has a fair part of it from one kind of traits. Few people have such a share of a trait,
+    however many review now and then, so pull requests needn't meet all reviewers.
+    """
+    place = F.row_number().over(Window.partitionBy(*REPO).orderBy(F.desc("share")))
+    overall = habits.where(F.col("kind") == "repo").withColumn("place", place)
+    # A little less than an equal part, for rounding.
+    least = overall.where(F.col("place") == top + 1).select(*REPO, (F.col("share") / (KINDS + 0.001)).alias("least"))
+    return habits.join(least, REPO, "left").where(F.col("least").isNull() | (F.col("share") >= F.col("least"))).drop("least")
+
+
 def suggest_reviewers(pulls: DataFrame, habits: DataFrame, top: int = 3) -> DataFrame:
     """``pulls`` with ``reviewers``: up to ``top`` people ``(login, score)``, best first, who
     reviewed pull requests with the same traits; never the author. Empty where the repository
     has no reviews yet."""
-    matched = traits(pulls).join(habits, [*REPO, "kind", "trait"])
+    key = [*REPO, "kind", "trait"]
+    wanted = traits(pulls)
+    likely = (
+        wanted.join(leading_reviewers(habits, top), key)
+        .where(F.col("author").isNull() | (F.col("author") != F.col("login")))
+        .select(*PULL_KEY, "login")
+        .distinct()
+    )
     by_kind = (
-        matched.where(F.col("author").isNull() | (F.col("author") != F.col("login")))
+        likely.join(wanted, PULL_KEY)
+        .join(habits, [*key, "login"])
         .groupBy(*PULL_KEY, "login", "kind")
         .agg(F.avg("share").alias("share"))
     )

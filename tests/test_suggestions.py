@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgemetrics.operators.activity import current_pull_table
 from forgemetrics.operators.duplicates import _most_similar, likely_duplicates
-from forgemetrics.operators.reviewers import recommended_reviewers, reviewer_habits, suggest_reviewers
+from forgemetrics.operators.reviewers import leading_reviewers, recommended_reviewers, reviewer_habits, suggest_reviewers, traits
 
 
 def test_duplicates_are_the_most_similar_earlier_issues(spark):
@@ -62,6 +62,36 @@ def test_every_reviewer_of_a_trait_counts(spark):
     assert len(got) == 31 and got[0]["login"] == "zed" and abs(got[0]["score"] - (1 / 3 + 3 / 93)) < 1e-9
 
 
+def test_occasional_reviewers_meet_only_pull_requests_they_suit(spark):
+    # Made-up reviews: four people do most of them, 300 others one each.
+    pick = random.Random(3)
+    columns = "org string, repo string, number int, title string, author string, login string"
+    title = lambda: " ".join(pick.sample(["parser", "index", "cache", "guide", f"rare{pick.randrange(60)}"], 3))
+    past = [("o", "r", n, title(), f"a{pick.randrange(40)}", f"core{n % 4}" if n < 900 else f"p{n}") for n in range(1200)]
+    pulls = spark.createDataFrame(
+        [("o", "r", 2000 + n, title(), f"core{n % 4}" if n % 3 else f"a{n % 40}") for n in range(60)],
+        "org string, repo string, number int, title string, author string",
+    )
+    habits = reviewer_habits(spark.createDataFrame(past, columns)).cache()
+    assert leading_reviewers(habits, 3).where("kind = 'repo'").count() == 4
+    # The result is that of comparing each pull request with all reviewers.
+    share = {(r.kind, r.trait, r.login): r.share for r in habits.collect()}
+    people, wanted = {login for _, _, login in share}, {}
+    for t in traits(pulls).collect():
+        wanted.setdefault((t.number, t.author), []).append((t.kind, t.trait))
+    got = {r.number: [(p.login, round(p.score, 9)) for p in r.reviewers] for r in suggest_reviewers(pulls, habits).collect()}
+    for (number, author), known in wanted.items():
+        scores = {}
+        for login in people - {author}:
+            parts = {}
+            for kind, trait in known:
+                if (kind, trait, login) in share:
+                    parts.setdefault(kind, []).append(share[kind, trait, login])
+            scores[login] = round(sum(sum(p) / len(p) for p in parts.values()), 9)
+        assert [score for _, score in got[number]] == sorted(scores.values(), reverse=True)[:3]
+        assert all(scores[login] == score for login, score in got[number])
+
+
 def test_only_pull_requests_without_requests_get_reviewers(spark, data_root):
     pulls, events = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("pull_requests", "pull_events"))
     got = recommended_reviewers(pulls, events)
