@@ -70,6 +70,18 @@ def test_refreshing_some_partitions_leaves_the_others_files_and_views(spark, scr
     assert spark.table("few.t").where("repo = 'new'").count() == 0 and spark.table("few.t").count() == 4
 
 
+def test_written_partitions_are_not_read_back(spark, scratch_dir, monkeypatch):
+    opened, reader = [], type(spark.read)
+    original = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths, **more: opened.extend(paths) or original(self, *paths, **more))
+    rows = [("o", f"r{n % 40}", n) for n in range(400)] + [("o", None, 400), (None, None, 401)]
+    df = spark.createDataFrame(rows, "org string, repo string, n int")
+    for some in (df, df.where("n < 0")):
+        catalog.write_snapshot(some, "noted", "t", partition_by=("org", "repo"), root=scratch_dir)
+        assert not opened
+        assert sorted(spark.table("noted.t").collect(), key=str) == sorted(some.collect(), key=str)
+
+
 @pytest.mark.parametrize("stop_after", range(1, 9))
 def test_a_killed_run_never_mixes_old_and_new_tables(spark, scratch_dir, stop_after):
     """Stops after each statement in turn, without any tidying up, as a killed process would."""
