@@ -78,7 +78,9 @@ def suggest_reviewers(pulls: DataFrame, habits: DataFrame, top: int = 3) -> Data
         .agg(F.avg("share").alias("share"))
     )
     scores = by_kind.groupBy(*PULL_KEY, "login").agg(F.sum("share").alias("score"))
-    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("order"), "login"))), 1, top)
+    # Rounded, so that people with equal scores go by login, in whatever order the parts were added.
+    order = -F.round("score", 12)
+    best = F.slice(F.array_sort(F.collect_list(F.struct(order.alias("order"), "login"))), 1, top)
     ranked = scores.groupBy(*PULL_KEY).agg(
         F.transform(best, lambda r: F.struct(r["login"].alias("login"), (-r["order"]).alias("score"))).alias("reviewers")
     )
