@@ -147,3 +147,26 @@ def test_views_of_many_repositories_are_defined_side_by_side(spark, monkeypatch)
     monkeypatch.setattr(spark, "sql", meeting)
     views = catalog.publish_repo_views(spark, "side", "t", "_t", [("o", "a"), ("o", "b")])
     assert [spark.table(views["o", repo]).first().n for repo in "ab"] == [1, 2]
+
+
+def test_many_views_take_few_statements(spark, monkeypatch):
+    repos = [("o", f"r{n}") for n in range(40)] + [("p", "it's; END")]
+    rows = [(*pair, n) for n, pair in enumerate(repos)]
+    catalog.write_snapshot(spark.createDataFrame(rows, "org string, repo string, n int"), "few_statements", "t")
+    made, original = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text, *args, **more: made.append(text) or original(text, *args, **more))
+    views = catalog.publish_repo_views(spark, "few_statements", "t", "_t", repos)
+    assert len([text for text in made if "VIEW" in text]) <= catalog.STATEMENTS
+    assert [spark.table(views[pair]).first().n for pair in repos] == list(range(41))
+
+
+def test_readers_need_not_list_the_folders_of_a_new_version(spark, scratch_dir):
+    rows = [("o", f"r{n}", n) for n in range(40)]
+    df = spark.createDataFrame(rows, "org string, repo string, n int")
+    catalog.write_snapshot(df, "listed", "t", partition_by=("org", "repo"), root=scratch_dir)
+    spark.sparkContext.setJobGroup("readers", "list the files of a table")
+    try:
+        assert len(spark.table("listed.t").inputFiles()) == 40
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("readers")
