ingest_download_events_incremental: read the log by time of arrival, once per batch

Symptom: Over 4 million log rows in nine batches, the job read 81.9 million rows.
Evidence: Every batch scanned the whole log twice, for its event days and for its rows, and all stored rows of its days to find replays.
Fix: One pass finds the event days of all batches; a batch is a range of arrival times, which lets scans skip other files, and replays are sought only among stored rows that arrived in that range.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2096 -> 1520 s, shuffle 7.88 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 3.46 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 629 -> 403 MB; at 6 GB of input CPU 7848 -> 5823 s, shuffle 47.36 -> 44.66 GB, spill 0.00 -> 0.00 GB, read 86.18 -> 22.93 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 629 -> 403 MB; with hot keys, at 1 GB of input CPU 2008 -> 1628 s, shuffle 7.87 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 13.87 -> 3.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 629 -> 403 MB.

@@ -8,13 +8,13 @@ after the last committed batch; re-processing a committed batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemetrics import catalog
 from forgemetrics.operators.activity import PULL_COLUMNS, current_issue_rows, current_pull_table, issues, quarantine
 from forgemetrics.operators.downloads import flatten_events
-from forgemetrics.operators.incremental import EventStore, merge_issue_rows, merge_pull_rows
+from forgemetrics.operators.incremental import EventStore, arrivals, merge_issue_rows, merge_pull_rows
 from forgemetrics.progress import ProgressLog
 from forgemetrics.sources.tables import read_table
 
@@ -24,18 +24,25 @@ def fresh_state(spark: SparkSession, job: str) -> str:
     return f"{catalog.state_root(spark)}/{job}/{catalog.new_version()}"
 
 
+def _batch_number(ts_col: str, period_seconds: int) -> Column:
+    return F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(period_seconds))
+
+
 def _pending(rows: DataFrame, ts_col: str, period_seconds: int, merged: dict[str, int]) -> list[tuple[int, int]]:
     """Batch numbers (``floor(epoch seconds / period)``) with their row counts, in order, of
     the batches whose count isn't the one last merged. Rows that land late in a merged
     period change its count, so the whole batch is merged again. Only one number per period
     reaches the driver, never the rows."""
-    key = F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(period_seconds))
+    key = _batch_number(ts_col, period_seconds)
     counts = rows.where(F.col(ts_col).isNotNull()).groupBy(key.alias("k")).count().collect()
     return sorted((r["k"], r["count"]) for r in counts if merged.get(str(r["k"])) != r["count"])
 
 
-def _in_batch(ts_col: str, period_seconds: int, k: int):
-    return F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(period_seconds)) == F.lit(k)
+def _in_batch(ts_col: str, period_seconds: int, k: int) -> Column:
+    """Which rows batch ``k`` has. Put as a range of times, which lets the scan leave out files
+    and row groups of other batches."""
+    start, end = (F.timestamp_seconds(F.lit(n * period_seconds)) for n in (k, k + 1))
+    return (F.col(ts_col) >= start) & (F.col(ts_col) < end)
 
 
 def _merge_runs(
@@ -57,7 +64,7 @@ def _merge_runs(
     for k, n_rows in _pending(rows, "fetched_at", period, log.merged_rows()):
         if max_batches is not None and done >= max_batches:
             break
-        batch = rows.where(_in_batch("fetched_at", period, k))
+        batch = rows.where(_batch_number("fetched_at", period) == k)
         if on_batch is not None:
             on_batch(k, batch)
         target = spark.read.parquet(version) if version else None
@@ -134,12 +141,21 @@ def ingest_download_events_incremental(
     last = log.last()
     period = days_per_batch * 86_400
     done = 0
-    for k, n_rows in _pending(events, "ingested_at", period, log.merged_rows()):
+    # One pass tells the batches, their sizes and the event days of each: at most one row per
+    # batch and day.
+    batches: dict[int, list] = {}
+    number = _batch_number("ingested_at", period).alias("k")
+    for r in arrivals(events.where(F.col("ingested_at").isNotNull()), number).collect():
+        batches.setdefault(r["k"], []).append(r)
+    merged = log.merged_rows()
+    for k, arrived in sorted(batches.items()):
+        n_rows = sum(r["rows"] for r in arrived)
+        if merged.get(str(k)) == n_rows:
+            continue
         if max_batches is not None and done >= max_batches:
             break
-        store.add(events.where(_in_batch("ingested_at", period, k)))
+        store.add(events.where(_in_batch("ingested_at", period, k)), arrived)
         log.record((last.batch + 1 if last else 0) + done, str(k), store.path, n_rows)
         done += 1
-    if not store.exists():
-        return flatten_events(events.limit(0))
-    return store.read()
+    stored = store.read_if_there()
+    return flatten_events(events.limit(0)) if stored is None else stored

@@ -1,10 +1,14 @@
 """Graph algorithms against brute force, and incremental jobs against the batch jobs."""
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from forgemetrics import catalog
+from forgemetrics.operators.downloads import flatten_events
 from forgemetrics.operators.graph import connected_components, pagerank
+from forgemetrics.operators.incremental import EventStore
 from forgemetrics.plans import activity, incremental
 
 
@@ -74,6 +78,35 @@ def test_runs_that_land_late_are_merged(spark, data_root, scratch_dir):
         assert _same(job(spark, whole, state, days_per_batch=400), job(spark, whole, days_per_batch=400))
 
 
+LOG = (
+    "ts timestamp, project string, version string, file struct<filename: string, type: string>, "
+    "installer struct<name: string, version: string>, python string, system string, country_code string, "
+    "is_mirror boolean, ingested_at timestamp"
+)
+
+
+def test_event_store_drops_replays_whatever_is_null(spark, scratch_dir):
+    times = [None, dt.datetime(2024, 3, 1, 12), dt.datetime(2024, 3, 2, 12)]
+    rows = [(ts, "p", None, None, ("pip", None), None, None, None, None, at) for ts in times for at in times]
+    log = spark.createDataFrame(rows, LOG)
+    store = EventStore(spark, f"{scratch_dir}/events")
+    store.add(log.where("ingested_at is null"))
+    for batch in (log.union(log), log.where("ts is null"), log.where("ingested_at is null"), log.limit(0)):
+        store.add(batch)
+        assert _same(store.read().select(*flatten_events(log).columns), flatten_events(log))
+
+
+def test_batches_of_the_log_leave_out_files_of_other_times(spark, scratch_dir):
+    rows = [(None, "p", str(n), None, None, None, None, None, None, dt.datetime(2024, 1, 1) + dt.timedelta(days=n)) for n in range(9)]
+    log = spark.createDataFrame(rows, LOG)
+    log.write.parquet(f"{scratch_dir}/download_events.parquet")
+    batch = spark.read.parquet(f"{scratch_dir}/download_events.parquet").where(incremental._in_batch("ingested_at", 86_400, 19_725))
+    assert [r["version"] for r in batch.collect()] == ["2"]
+    pushed = batch._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(ingested_at" in pushed
+    assert incremental.ingest_download_events_incremental(spark, scratch_dir, f"{scratch_dir}/state", days_per_batch=2).count() == 9
+
+
 def test_issue_upsert_equals_refresh(spark, data_root, scratch_dir):
     data = f"{data_root}/odd"
     got = incremental.upsert_issue_state(spark, data, f"{scratch_dir}/issues", days_per_batch=200)
