upsert_issue_state: merge batches with parts of their size, quarantine in one pass

Symptom: Over 120,000 feed rows in nine batches, the job read 2.46 million rows.
Evidence: Every batch scanned the feed twice, for rejects and for the merge, and read, checked and wrote the whole issue table again.
Fix: One pass quarantines the rejects of all pending batches; a batch is a range of fetch times and is merged only with parts of the table no larger than what has come together so far. upsert_pull_request_state merges the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 958 s, shuffle 0.69 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.84 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 35 -> 68 MB; at 6 GB of input CPU 3950 -> 3183 s, shuffle 4.13 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 19.02 -> 11.02 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1243 -> 803 s, shuffle 0.73 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.85 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 35 -> 68 MB.

@@ -15,7 +15,7 @@ from forgemetrics import catalog
 from forgemetrics.operators.activity import PULL_COLUMNS, current_issue_rows, current_pull_table, issues, quarantine
 from forgemetrics.operators.downloads import flatten_events
 from forgemetrics.operators.incremental import EventStore, arrivals, merge_issue_rows, merge_pull_rows
-from forgemetrics.progress import ProgressLog
+from forgemetrics.progress import ProgressLog, split_parts
 from forgemetrics.sources.tables import read_table
 
 
@@ -52,28 +52,30 @@ def _merge_runs(
     merge,
     days_per_batch: int,
     max_batches: int | None,
-    on_batch=None,
-) -> str | None:
-    """Merge ``rows`` into the versioned target batch by batch (runs grouped by
-    ``fetched_at`` period, in time order); returns the latest target version."""
+    before=None,
+) -> DataFrame | None:
+    """Merge ``rows`` into the target batch by batch (runs grouped by ``fetched_at`` period, in
+    time order); returns the parts of the target, which can hold several rows of a key.
+    ``before`` gets the rows of all batches to come, the column that tells their batch, and the
+    batches' numbers."""
     log = ProgressLog(spark, state_dir)
     last = log.last()
-    version = last.version if last else None
+    parts = last.version.split("\n") if last else []
+    following = last.batch + 1 if last else 0
     period = days_per_batch * 86_400
-    done = 0
-    for k, n_rows in _pending(rows, "fetched_at", period, log.merged_rows()):
-        if max_batches is not None and done >= max_batches:
-            break
-        batch = rows.where(_batch_number("fetched_at", period) == k)
-        if on_batch is not None:
-            on_batch(k, batch)
-        target = spark.read.parquet(version) if version else None
+    pending = _pending(rows, "fetched_at", period, log.merged_rows())[:max_batches]
+    if before is not None and pending:
+        batch = _batch_number("fetched_at", period)
+        numbers = [k for k, _ in pending]
+        before(rows.where(batch.isin(numbers)), batch, numbers)
+    for number, (k, n_rows) in enumerate(pending, following):
+        kept, older = split_parts(parts, number)
+        target = spark.read.parquet(*older) if older else None
         path = log.new_version_path()
-        merge(target, batch).write.parquet(path)
-        log.record((last.batch + 1 if last else 0) + done, str(k), path, n_rows)
-        version = path
-        done += 1
-    return version
+        merge(target, rows.where(_in_batch("fetched_at", period, k))).write.parquet(path)
+        parts = [*kept, path]
+        log.record(number, str(k), "\n".join(parts), n_rows)
+    return spark.read.parquet(*parts) if parts else None
 
 
 def upsert_pull_request_state(
@@ -92,10 +94,10 @@ def upsert_pull_request_state(
     """
     state_dir = state_dir or fresh_state(spark, "upsert_pull_request_state")
     rows = read_table(spark, data_dir, "pull_requests")
-    version = _merge_runs(spark, rows, state_dir, merge_pull_rows, days_per_batch, max_batches)
-    if version is None:
+    parts = _merge_runs(spark, rows, state_dir, merge_pull_rows, days_per_batch, max_batches)
+    if parts is None:
         return current_pull_table(rows.limit(0))
-    return spark.read.parquet(version).select(*PULL_COLUMNS)
+    return merge_pull_rows(parts, rows.limit(0)).select(*PULL_COLUMNS)
 
 
 def upsert_issue_state(
@@ -111,13 +113,15 @@ def upsert_issue_state(
     state_dir = state_dir or fresh_state(spark, "upsert_issue_state")
     rows = read_table(spark, data_dir, "issue_feed")
 
-    def rejects(k, batch):
-        quarantine(batch).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={k}")
+    def rejects(pending: DataFrame, batch: Column, numbers: list[int]) -> None:
+        # Every batch has its folder, emptied first; then one pass fills them all.
+        for k in numbers:
+            quarantine(rows.limit(0)).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={k}")
+        found = quarantine(pending).withColumn("batch", batch)
+        found.write.mode("append").partitionBy("batch").parquet(f"{state_dir}/quarantine")
 
-    version = _merge_runs(spark, rows, state_dir, merge_issue_rows, days_per_batch, max_batches, rejects)
-    if version is None:
-        return issues(current_issue_rows(rows.limit(0)))
-    return issues(current_issue_rows(spark.read.parquet(version)))
+    parts = _merge_runs(spark, rows, state_dir, merge_issue_rows, days_per_batch, max_batches, rejects)
+    return issues(current_issue_rows(rows.limit(0) if parts is None else parts))
 
 
 def ingest_download_events_incremental(

@@ -113,6 +113,30 @@ def test_issue_upsert_equals_refresh(spark, data_root, scratch_dir):
     assert _same(got, activity.refresh_issues(spark, data, root=scratch_dir))
 
 
+def test_issue_upsert_writes_few_rows_again_and_each_reject_once(spark, scratch_dir):
+    def feed(days):
+        # Made-up records: one new issue and one text that is cut off for each day.
+        rows = [("o", "r", dt.datetime(2024, 1, 1 + d), 1, n, text) for d in days for n, text in enumerate((f'{{"number": {d}, "id": {d}}}', '{"numb'))]
+        return spark.createDataFrame(rows, "org string, repo string, fetched_at timestamp, page int, pos int, record string")
+
+    state = f"{scratch_dir}/a state"
+    for landing, days in enumerate((range(3), [*range(4), 0])):
+        feed(days).write.parquet(f"{scratch_dir}/{landing}/issue_feed.parquet")
+        got = incremental.upsert_issue_state(spark, f"{scratch_dir}/{landing}", state, days_per_batch=1)
+        assert sorted(r["number"] for r in got.collect()) == sorted(set(days))
+        assert spark.read.parquet(f"{state}/quarantine").count() == len(days)
+    # Five batches, the first day's twice: with all older rows in each, they would write 13.
+    assert spark.read.parquet(f"{state}/target/*").count() == 1 + 2 + 1 + 3 + 1
+
+
+def test_issue_upsert_without_rejects_leaves_an_empty_quarantine(spark, scratch_dir):
+    row = ("o", "r", dt.datetime(2024, 1, 1), 1, 0, '{"number": 1, "id": 1}')
+    feed = spark.createDataFrame([row], "org string, repo string, fetched_at timestamp, page int, pos int, record string")
+    feed.write.parquet(f"{scratch_dir}/issue_feed.parquet")
+    assert incremental.upsert_issue_state(spark, scratch_dir, f"{scratch_dir}/state").count() == 1
+    assert spark.read.parquet(f"{scratch_dir}/state/quarantine").count() == 0
+
+
 def test_published_views_and_partition_pruning(spark, data_root, scratch_dir):
     data = f"{data_root}/sf0.001"
     activity.refresh_pull_requests(spark, data, database="pub_test", root=scratch_dir)
